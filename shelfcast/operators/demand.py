@@ -185,7 +185,8 @@ def baseline_demand(keys: DataFrame, stores: DataFrame, products: DataFrame,
 
     expected_quantity = baseline traffic x 0.001 x size factor / (1 + price / 100)
     x seasonality factor x promotion uplift; expected_units is its floor. Rows whose
-    store or product is unknown, or whose traffic cannot be computed, are dropped.
+    store or product is unknown, or whose traffic cannot be computed, are dropped; an
+    unknown size or a first promotion without a discount leaves the forecast null.
     """
     store_keys = keys.select("date", "store_id").distinct()
     traffic = baseline_traffic(store_keys, stores, weather, events) \
@@ -200,7 +201,7 @@ def baseline_demand(keys: DataFrame, stores: DataFrame, products: DataFrame,
     quantity = (F.col("baseline_traffic") * 0.001 * size_factor(F.col("size"))
                 * (1 / (1 + F.col("price") / 100))
                 * calendar.seasonality_factor("date", "seasonality")
-                * F.coalesce("uplift", F.lit(1.0)))
+                * F.col("uplift"))
     return (out.withColumn("expected_quantity", quantity)
             .select("date", "store_id", "product_id", "expected_quantity",
                     F.floor("expected_quantity").cast("bigint").alias("expected_units")))
