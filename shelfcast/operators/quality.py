@@ -41,7 +41,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str],
 
     Returns (column_name, probability, value). For n values the quantile p sits at rank
     h = (n - 1) * p. A first aggregate gives n and a sketch bracket [lo, hi] around
-    ranks floor(h) and floor(h) + 1; a second pass counts values below ``lo`` and
+    ranks floor(h) and floor(h) + 1 (the whole range for columns of at most
+    2 * accuracy values); a second pass counts values below ``lo`` and
     groups the values inside the bracket by value, a table of about
     2 * n * safety / accuracy rows at most, whose running counts locate both order
     statistics exactly.
@@ -55,12 +56,17 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str],
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", bounds, accuracy).alias("_b"),
         F.min("value").alias("_min"), F.max("value").alias("_max"))
-    targets = sketch.select("column_name", "n", F.explode(F.array(*[
+    targets = sketch.select("column_name", "n", "_min", "_max", F.explode(F.array(*[
         F.struct(F.lit(p).alias("probability"),
                  (F.element_at("_b", 2 * i + 1) if p - margin > 0 else F.col("_min")).alias("lo"),
                  (F.element_at("_b", 2 * i + 2) if p + margin < 1 else F.col("_max")).alias("hi"))
-        for i, p in enumerate(probabilities)])).alias("_t")).select("column_name", "n", "_t.*")
+        for i, p in enumerate(probabilities)])).alias("_t")).select("column_name", "n", "_min", "_max", "_t.*")
+    # Below 2 * accuracy values the sketch margin can be narrower than the two ranks
+    # needed; such a column is small, so its whole range is the bracket.
+    small = F.col("n") <= 2 * accuracy
     targets = (targets
+               .withColumn("lo", F.when(small, F.col("_min")).otherwise(F.col("lo")))
+               .withColumn("hi", F.when(small, F.col("_max")).otherwise(F.col("hi")))
                .withColumn("_h", (F.col("n") - 1) * F.col("probability"))
                .withColumn("_r0", F.floor("_h").cast("bigint"))
                .withColumn("_r1", F.least(F.col("_r0") + 1, F.col("n") - 1)))
