@@ -13,7 +13,7 @@ from ..config import FeatureSettings
 from ..functions import calendar
 from . import ordering
 from .series import (SeriesSpec, add_differences, add_ewm, add_ratios, add_trend,
-                     lag_columns, rolling_columns)
+                     difference_columns, lag_columns, ratio_columns, rolling_columns)
 
 STORE_SERIES = SeriesSpec(target="sales", date="date", group_cols=("store_id",))
 
@@ -74,13 +74,16 @@ def fill_forward_backward(df: DataFrame, order: Sequence[str],
 
 
 def impute_means(df: DataFrame, columns: Sequence[str] | None = None,
-                 exclude: Sequence[str] = (), only_nullable: bool = False) -> DataFrame:
+                 exclude: Sequence[str] = (), only_nullable: bool = False,
+                 stats_source: DataFrame | None = None) -> DataFrame:
     """Replace nulls of numeric columns by the column's mean over the whole table.
 
     The means come from one global aggregate bound as a single scalar subquery, so the
     table is scanned once for all columns and no join or cross product is formed.
     Imputed columns become doubles; a column with no value stays null. With
     ``only_nullable``, columns the schema marks as never null keep their type.
+    ``stats_source`` is a cheaper plan with the same rows and columns to take the means
+    from (for example the table before features were added to it).
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields
@@ -89,7 +92,8 @@ def impute_means(df: DataFrame, columns: Sequence[str] | None = None,
         columns = [c for c in columns if df.schema[c].nullable]
     if not columns:
         return df
-    means = df.select(F.struct(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns])).scalar()
+    source = df if stats_source is None else stats_source
+    means = source.select(F.struct(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns])).scalar()
     bound = df.withColumn("_means", means)
     return bound.withColumns({
         c: F.coalesce(F.col(c).cast("double"), F.col("_means").getField(c)) for c in columns
@@ -120,7 +124,7 @@ def all_features(store_days: DataFrame, spec: SeriesSpec = STORE_SERIES,
     features = fill_forward_backward(features, spec.order)
     own = [f.name for f in store_days.schema.fields
            if isinstance(f.dataType, NumericType) and f.name not in (spec.date, *spec.group_cols)]
-    return impute_means(features, own, only_nullable=True)
+    return impute_means(features, own, only_nullable=True, stats_source=store_days)
 
 
 def advanced_features(store_days: DataFrame, spec: SeriesSpec = STORE_SERIES,
@@ -131,8 +135,14 @@ def advanced_features(store_days: DataFrame, spec: SeriesSpec = STORE_SERIES,
     table has both inputs."""
     out = add_ewm(store_days, spec, settings.ewm_spans)
     out = add_trend(out, spec)
-    out = add_differences(out, spec, per_series=per_series)
-    out = add_ratios(out, spec, settings.ratio_windows, per_series=per_series)
+    if per_series:
+        out = add_differences(out, spec, per_series=True)
+        out = add_ratios(out, spec, settings.ratio_windows, per_series=True)
+    else:
+        # Differences and ratios share one numbering and one bucketed window pass.
+        lookback = max(2, max(settings.ratio_windows) - 1)
+        out = ordering.trailing_window(out, spec.order, lookback, lambda w: {
+            **difference_columns(spec.target, w), **ratio_columns(spec.target, w, settings.ratio_windows)})
     out = out.withColumns(calendar.month_position(spec.date))
     if "has_promotion" in out.columns and "is_weekend" in out.columns:
         out = out.withColumn("promotion_weekend", F.col("has_promotion") * F.col("is_weekend"))
