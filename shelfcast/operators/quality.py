@@ -308,23 +308,38 @@ def mean_shift(train: DataFrame, new: DataFrame, columns: Sequence[str], sigmas:
             .withColumn("flagged", F.abs(F.col("new_mean") - F.col("train_mean")) > sigmas * F.col("train_std")))
 
 
-def ks_statistic(reference: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+def ks_statistic(reference: DataFrame, new: DataFrame, columns: Sequence[str],
+                 blocks: int = 1024) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic per column over non-null values.
 
-    Values are counted per (column, value, sample); running counts in value order give
-    both empirical distribution functions at every distinct value, and the largest gap
-    is the statistic. Columns with an empty sample are left out.
+    Values are counted per (column, value, sample). The distinct values of a column are
+    cut into about ``blocks`` value ranges at sketch quantiles, so no task holds a whole
+    column: running counts are taken inside each range, and each range's offset comes
+    from a one-row-per-range summary. The two empirical distribution functions at every
+    distinct value then give the largest gap. Columns with an empty sample are left out.
     """
     cells = (_long_values(reference, columns).withColumn("_ref", F.lit(1))
              .unionByName(_long_values(new, columns).withColumn("_ref", F.lit(0))))
     counts = cells.groupBy("column_name", "value").agg(
         F.sum("_ref").alias("_a"), F.sum(1 - F.col("_ref")).alias("_b"))
-    running = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cuts = counts.groupBy("column_name").agg(
+        F.percentile_approx("value", [i / blocks for i in range(1, blocks)], 10 * blocks).alias("_cuts"))
+    blocked = (counts.join(cuts, "column_name")
+               .withColumn("_block", F.size(F.filter("_cuts", lambda c: c < F.col("value"))))
+               .drop("_cuts"))
+    inside = Window.partitionBy("column_name", "_block").orderBy("value") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    running = blocked.select("column_name", "_block", "value",
+                             F.sum("_a").over(inside).alias("_ra"), F.sum("_b").over(inside).alias("_rb"))
+    sizes = blocked.groupBy("column_name", "_block").agg(F.sum("_a").alias("_sa"), F.sum("_b").alias("_sb"))
+    before = Window.partitionBy("column_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("column_name")
-    cdf = counts.select("column_name",
-                        F.sum("_a").over(running).alias("_ca"), F.sum("_b").over(running).alias("_cb"),
-                        F.sum("_a").over(whole).alias("_na"), F.sum("_b").over(whole).alias("_nb"))
-    gap = F.abs(F.col("_ca") / F.col("_na") - F.col("_cb") / F.col("_nb"))
+    offsets = sizes.select("column_name", "_block",
+                           F.coalesce(F.sum("_sa").over(before), F.lit(0)).alias("_oa"),
+                           F.coalesce(F.sum("_sb").over(before), F.lit(0)).alias("_ob"),
+                           F.sum("_sa").over(whole).alias("_na"), F.sum("_sb").over(whole).alias("_nb"))
+    cdf = running.join(offsets, ["column_name", "_block"])
+    gap = F.abs((F.col("_oa") + F.col("_ra")) / F.col("_na") - (F.col("_ob") + F.col("_rb")) / F.col("_nb"))
     return (cdf.where((F.col("_na") > 0) & (F.col("_nb") > 0))
             .groupBy("column_name").agg(F.max(gap).alias("statistic")))
 

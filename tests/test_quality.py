@@ -30,12 +30,13 @@ def test_iqr_and_zscore_golden(spark):
     assert z["outliers"] == 0 and z["mean"] == pytest.approx(31.428571, rel=1e-6)
 
 
-def test_ks_statistic_matches_brute_force(spark):
+@pytest.mark.parametrize("blocks", [3, 1024])
+def test_ks_statistic_matches_brute_force(spark, blocks):
     rng = np.random.default_rng(5)
     a, b = rng.integers(0, 20, 200).astype(float), rng.integers(3, 25, 150).astype(float)
     ref = spark.createDataFrame([(float(v),) for v in a], "v double")
     new = spark.createDataFrame([(float(v),) for v in b], "v double")
-    got = quality.ks_statistic(ref, new, ["v"]).first()["statistic"]
+    got = quality.ks_statistic(ref, new, ["v"], blocks=blocks).first()["statistic"]
     grid = np.union1d(a, b)
     expect = max(abs((a <= g).mean() - (b <= g).mean()) for g in grid)
     assert got == pytest.approx(expect)
