@@ -1,6 +1,6 @@
 """Whole-table order without a single-partition window.
 
-Several features follow the reference order of the *whole* table (store, then date)
+Several features are defined over the order of the *whole* table (store, then date)
 rather than one series at a time, and the chronological split counts rows over the whole
 table. A window without ``partitionBy`` would move every row into one task. Instead:
 

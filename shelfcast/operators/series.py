@@ -5,9 +5,9 @@ A panel is a table plus a ``SeriesSpec``: the target column, the date column and
 columns that identify one series. Frames count rows, not days. Per-series features use
 one window partitioned by the series key; a series of the store-day table is bounded by
 the number of days in the calendar, so no task ever holds more than one calendar of one
-store. Features defined over the whole table in store-then-date order (the reference
-behaviour for differences, ratios and fills, where one store's tail leaks into the next
-store's head) go through ``ordering``, which never forms a single-partition window.
+store. Features defined over the whole table in store-then-date order (the default for
+differences, ratios and fills, where one store's tail feeds the next store's head) go
+through ``ordering``, which never forms a single-partition window.
 """
 
 from __future__ import annotations
