@@ -8,12 +8,17 @@ both run inside tasks; packing groups hold a bounded number of pieces.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,53 +28,68 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 #: Pieces packed together by one task.
 GROUP_PIECES = 50_000
-#: Words whose token ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+#: Word parts whose token ids a worker remembers.
+REMEMBERED_PARTS = 800_000
+#: How the vocabulary splits lower-case text, and the same for ASCII alone.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 
 
-class WordTokenizer:
-    """Token ids of whole texts from those of their words.
+#: Byte-level vocabularies write printable bytes as themselves and the rest as characters from 256 on.
+_PRINTABLE = {b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173}
+BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
-    For vocabularies that drop white space and never join two words, as BPE with word ends does:
-    each word is then encoded once and remembered, which suits the repetition of language.
+
+class PartTokenizer(dict):
+    """Token ids of whole texts from those of their parts.
+
+    For lower-case BPE with word ends: it drops white space and encodes every part, such as a word
+    or a run of signs, by itself. Each part is therefore encoded once and remembered, which suits
+    the repetition of language. As a dict it numbers the parts; ``starts`` and ``lengths`` tell
+    where the ids of each lie in ``ids``.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         from tokenizers import Tokenizer
-        self.encode = Tokenizer.from_file(path).encode_batch
-        self.clear()
-
-    def clear(self) -> None:
-        self.codes: dict[bytes, int] = {}
-        self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.encode([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint32)])
-        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
-
-    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
-        if len(self.codes) > REMEMBERED_WORDS:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.encode_part = self.tokenizer.model.tokenize
+        self.starts, self.lengths, self.ids = array("q"), array("q"), array("I")
+
+    def _learn(self, part: str, ids: list[int]) -> int:
+        code = self[part] = len(self.starts)
+        self.starts.append(len(self.ids))
+        self.lengths.append(len(ids))
+        self.ids.extend(ids)
+        return code
+
+    def __missing__(self, part: str) -> int:
+        return self._learn(part, [t.id for t in self.encode_part(part.encode().decode("latin-1").translate(BYTE_LETTERS))])
+
+    def _parts(self, text: str) -> list[str]:
+        if "<|" in text:  # may hold special tokens, which only the tokenizer itself finds
+            self._learn(text, self.tokenizer.encode(text, add_special_tokens=False).ids)
+            return [text]
+        if text.isascii():
+            return ASCII_PARTS.findall(text.lower())
+        return PARTS.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())  # sigma alike at word ends
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        if len(self) > REMEMBERED_PARTS:
             self.clear()
-        split = [t.split() for t in texts]
-        if new := list({w for words in split for w in words}.difference(self.codes)):
-            self._learn(new)
-        out = []
-        for words in split:
-            codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-            lengths = self.lengths[codes]
-            ends = np.cumsum(lengths)
-            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[codes] - ends + lengths, lengths)
-            out.append(self.ids[at])
-        return out
+            self.starts, self.lengths, self.ids = array("q"), array("q"), array("I")
+        split = [self._parts(t.decode("utf-8", "replace")) for t in texts]
+        n_parts = np.array([len(s) for s in split])
+        codes = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64, n_parts.sum())
+        lengths = np.frombuffer(self.lengths, np.int64)[codes] if len(codes) else codes
+        ends = np.cumsum(lengths)
+        at = np.arange(lengths.sum()) + np.repeat(np.array(self.starts, np.int64)[codes] - ends + lengths, lengths)
+        return np.split(np.array(self.ids, np.uint32)[at], np.concatenate(([0], ends))[np.cumsum(n_parts)][:-1])
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def _tokenizer(path: str) -> PartTokenizer:
+    return PartTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS,
@@ -80,7 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SE
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             rows = []
-            for row, ids in enumerate(_tokenizer(tokenizer_path)(part["text"].to_pylist())):
+            for row, ids in enumerate(_tokenizer(tokenizer_path).encode(part["text"].to_pylist())):
                 ids = np.append(ids, np.uint32(END_OF_TEXT)).astype("<u4")
                 for k, start in enumerate(range(0, len(ids), sequence_tokens)):
                     piece = ids[start:start + sequence_tokens]
