@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType
 
 from ..config import FeatureSettings
 from ..functions import calendar
+from ..session import shared_dir
 from . import ordering
 from .series import (SeriesSpec, add_differences, add_ewm, add_ratios, add_trend,
                      difference_columns, lag_columns, ratio_columns, rolling_columns)
@@ -121,7 +122,9 @@ def all_features(store_days: DataFrame, spec: SeriesSpec = STORE_SERIES,
         features = add_interactions(features, categorical_cols)
     if include_advanced:
         features = advanced_features(features, spec, settings)
-    features = fill_forward_backward(features, spec.order)
+    # Filling reads its input twice; from the checkpoint, the windows above run once.
+    shared_dir(store_days.sparkSession)
+    features = fill_forward_backward(features.checkpoint(), spec.order)
     own = [f.name for f in store_days.schema.fields
            if isinstance(f.dataType, NumericType) and f.name not in (spec.date, *spec.group_cols)]
     return impute_means(features, own, only_nullable=True, stats_source=store_days)
@@ -133,8 +136,7 @@ def advanced_features(store_days: DataFrame, spec: SeriesSpec = STORE_SERIES,
     """Exponential averages and trend per series; differences and ratios over the whole
     table (or per series); month and quarter position; promotion on weekends when the
     table has both inputs."""
-    out = add_ewm(store_days, spec, settings.ewm_spans)
-    out = add_trend(out, spec)
+    out = add_trend(store_days, spec)
     if per_series:
         out = add_differences(out, spec, per_series=True)
         out = add_ratios(out, spec, settings.ratio_windows, per_series=True)
@@ -146,7 +148,11 @@ def advanced_features(store_days: DataFrame, spec: SeriesSpec = STORE_SERIES,
     out = out.withColumns(calendar.month_position(spec.date))
     if "has_promotion" in out.columns and "is_weekend" in out.columns:
         out = out.withColumn("promotion_weekend", F.col("has_promotion") * F.col("is_weekend"))
-    return out
+    # Last, since the numbering above reads its input twice.
+    added = [c for c in out.columns if c not in store_days.columns]
+    out = add_ewm(out, spec, settings.ewm_spans)
+    averages = [c for c in out.columns if c not in store_days.columns and c not in added]
+    return out.select(*store_days.columns, *averages, *added)
 
 
 def add_interactions(df: DataFrame, categorical_cols: Sequence[str]) -> DataFrame:

@@ -41,8 +41,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str],
 
     Returns (column_name, probability, value). For n values the quantile p sits at rank
     h = (n - 1) * p. A first aggregate gives n and a sketch bracket [lo, hi] around
-    ranks floor(h) and floor(h) + 1 (the whole range for columns of at most
-    2 * accuracy values); a second pass counts values below ``lo`` and
+    ranks floor(h) and floor(h) + 1; a second pass counts values below ``lo`` and
     groups the values inside the bracket by value, a table of about
     2 * n * safety / accuracy rows at most, whose running counts locate both order
     statistics exactly.
@@ -61,32 +60,30 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str],
                  (F.element_at("_b", 2 * i + 1) if p - margin > 0 else F.col("_min")).alias("lo"),
                  (F.element_at("_b", 2 * i + 2) if p + margin < 1 else F.col("_max")).alias("hi"))
         for i, p in enumerate(probabilities)])).alias("_t")).select("column_name", "n", "_min", "_max", "_t.*")
-    # Below 2 * accuracy values the sketch margin can be narrower than the two ranks
-    # needed; such a column is small, so its whole range is the bracket.
-    small = F.col("n") <= 2 * accuracy
     targets = (targets
-               .withColumn("lo", F.when(small, F.col("_min")).otherwise(F.col("lo")))
-               .withColumn("hi", F.when(small, F.col("_max")).otherwise(F.col("hi")))
                .withColumn("_h", (F.col("n") - 1) * F.col("probability"))
                .withColumn("_r0", F.floor("_h").cast("bigint"))
                .withColumn("_r1", F.least(F.col("_r0") + 1, F.col("n") - 1)))
-    candidates = values.join(targets, "column_name").where(F.col("value") <= F.col("hi"))
+    # A row per column and probability, however large the data: safe to broadcast.
+    candidates = values.join(F.broadcast(targets), "column_name")
     keys = ["column_name", "probability", "n", "_h", "_r0", "_r1", "lo"]
-    below = (candidates.where(F.col("value") < F.col("lo"))
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_below")))
-    inside = (candidates.where(F.col("value") >= F.col("lo"))
+    # Of few values the bracket can miss one of the two ranks; that is then the next value outside.
+    value = F.col("value")
+    outside = candidates.groupBy("column_name", "probability").agg(
+        F.count_if(value < F.col("lo")).alias("_below"), F.max(F.when(value < F.col("lo"), value)).alias("_prev"),
+        F.min(F.when(value > F.col("hi"), value)).alias("_next"))
+    inside = (candidates.where(value.between(F.col("lo"), F.col("hi")))
               .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_k")))
-    inside = inside.join(below.select("column_name", "probability", "_below"),
-                         ["column_name", "probability"], "left") \
-        .withColumn("_below", F.coalesce("_below", F.lit(0)))
+    inside = inside.join(F.broadcast(outside), ["column_name", "probability"])
     running = Window.partitionBy("column_name", "probability").orderBy("value") \
         .rowsBetween(Window.unboundedPreceding, 0)
     # Ranks covered by each distinct value: [_end - _k, _end).
     ranked = inside.withColumn("_end", F.col("_below") + F.sum("_k").over(running))
     picks = ranked.groupBy("column_name", "probability").agg(
         F.first("_h").alias("_h"), F.first("_r0").alias("_r0"),
-        F.min_by("value", F.when(F.col("_end") > F.col("_r0"), F.col("_end"))).alias("_v0"),
-        F.min_by("value", F.when(F.col("_end") > F.col("_r1"), F.col("_end"))).alias("_v1"))
+        *[F.when(F.first("_below") > F.first(rank), F.first("_prev")).otherwise(F.coalesce(
+            F.min_by("value", F.when(F.col("_end") > F.col(rank), F.col("_end"))), F.first("_next"))).alias(name)
+          for rank, name in (("_r0", "_v0"), ("_r1", "_v1"))])
     value = F.col("_v0") + (F.col("_h") - F.col("_r0")) * (F.col("_v1") - F.col("_v0"))
     return picks.select("column_name", "probability", value.alias("value"))
 
@@ -107,7 +104,7 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str], factor: float = 1.5,
     fences = (quartiles
               .withColumn("lower", F.col("q1") - factor * (F.col("q3") - F.col("q1")))
               .withColumn("upper", F.col("q3") + factor * (F.col("q3") - F.col("q1"))))
-    counts = (_long_values(df, columns).join(fences, "column_name")
+    counts = (_long_values(df, columns).join(F.broadcast(fences), "column_name")
               .groupBy("column_name")
               .agg(F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
                    .alias("outliers")))
@@ -153,7 +150,7 @@ def zscore_outliers(df: DataFrame, columns: Sequence[str], threshold: float = 3.
     moments = moment_table(df, columns).select("column_name", "mean", "std")
     z = F.abs(F.col("value") - F.col("mean")) / F.col("std")
     hit = F.when((F.col("std") > 0) & (z > threshold), 1).otherwise(0)
-    counts = (_long_values(df, columns).join(moments, "column_name")
+    counts = (_long_values(df, columns).join(F.broadcast(moments), "column_name")
               .groupBy("column_name").agg(F.sum(hit).alias("outliers")))
     return (moments.join(counts, "column_name", "left")
             .select("column_name", "mean", "std",

@@ -161,21 +161,7 @@ def ewm_values(values: np.ndarray, alpha: float) -> np.ndarray:
     weighs the old average by ``(1-a)**(k+1)``, as positions, not observations, set the
     decay.
     """
-    out = np.full(len(values), np.nan)
-    level, gap = np.nan, 0
-    keep = 1.0 - alpha
-    for i, x in enumerate(values):
-        if np.isnan(x):
-            if not np.isnan(level):
-                gap += 1
-        elif np.isnan(level):
-            level, gap = x, 0
-        else:
-            decay = keep ** (gap + 1)
-            level = (decay * level + alpha * x) / (decay + alpha)
-            gap = 0
-        out[i] = level
-    return out
+    return pd.Series(values).ewm(alpha=alpha, adjust=False).mean().to_numpy()
 
 
 def add_ewm(df: DataFrame, spec: SeriesSpec, spans: Sequence[int] = (7, 14)) -> DataFrame:

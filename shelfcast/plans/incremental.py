@@ -1,40 +1,47 @@
 """Jobs that keep a stored store-day table current: the weekly rebuild of one year and
-the file-by-file merge of newly landed (possibly late) sales and footfall files.
+the merge of newly landed (possibly late) sales and footfall files.
 
-Both write the table partitioned by ``date`` with dynamic partition overwrite, so a
-write replaces exactly the day folders it produces, atomically at job commit. Both are
-idempotent: every write recomputes whole store-days from the source lines of a known set
-of files, never by adding deltas to stored values, so re-running after a stop at any
-point writes the same rows again and never counts a line twice.
+Both write to a folder of their own in every run and then publish it by adding one row to
+a small log, which readers follow. A run that stops before that leaves the earlier table
+as it was, and a repeated one never mixes with it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import assemble, feeds
 from ..session import scratch_path
 from ..sources.schemas import STORE_DAY_SCHEMA
 from ..sources.tables import read_table
 
-APPLIED_SCHEMA = "file_id bigint, feed string, landed_at timestamp_ntz, batch bigint"
+RUN_SCHEMA = "run bigint, year int, folder string"
+FILE_SCHEMA = "file_id bigint, feed string, landed_at timestamp_ntz, position bigint, folder string"
+VERSION_SCHEMA = StructType(STORE_DAY_SCHEMA.fields + [StructField("position", LongType())])
 
 
-def _write_by_date(df: DataFrame, path: str) -> None:
-    (df.repartition("date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
+def _read_or_empty(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """The stored rows, or none when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def read_store_days(spark: SparkSession, path: str) -> DataFrame:
-    """The stored store-day table (empty when nothing was written yet)."""
-    try:
-        return spark.read.schema(STORE_DAY_SCHEMA).parquet(path).select(*STORE_DAY_SCHEMA.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], STORE_DAY_SCHEMA)
+def read_store_days(spark: SparkSession, out_dir: str, year: int) -> DataFrame:
+    """The store-day table of a year as its last published run left it."""
+    last = (_read_or_empty(spark, RUN_SCHEMA, f"{out_dir}/runs").where(F.col("year") == year)
+            .orderBy(F.desc("run"), F.desc("folder")).first())
+    folders = [f"{out_dir}/{last.folder}"] if last else []
+    return _read_or_empty(spark, STORE_DAY_SCHEMA, *folders).select(*STORE_DAY_SCHEMA.fieldNames())
 
 
 def weekly_training_run(spark: SparkSession, root: str, year: int = 2022,
@@ -43,8 +50,9 @@ def weekly_training_run(spark: SparkSession, root: str, year: int = 2022,
 
     Lines and footfall reports dated in the year are read with their declared schemas
     (the date predicate reaches the scan); promotions are read whole. File checks are
-    written next to the table and never stop the run. The year's day folders are
-    rewritten atomically, so a re-run, also after a stop, leaves exactly one copy.
+    written next to the table and never stop the run. The table goes to a new folder by
+    day and is published when complete, so a re-run, also after a stop, leaves exactly
+    what it computed.
     """
     out_dir = (out_dir or scratch_path(spark, "weekly-training")).rstrip("/")
     first, last = dt.date(year, 1, 1), dt.date(year, 12, 31)
@@ -55,62 +63,87 @@ def weekly_training_run(spark: SparkSession, root: str, year: int = 2022,
         .try_cast("date")
     year_files = landed.where(folder_day.between(F.lit(first), F.lit(last)))
     checks = feeds.sales_file_checks(year_files, sales)
-    checks.write.mode("overwrite").parquet(f"{out_dir}/file_checks")
+    folder = f"year={year}-{uuid.uuid4().hex}"
+    checks.write.parquet(f"{out_dir}/file_checks/{folder}")
     table = assemble.store_daily_sales(sales.where(in_year), read_table(spark, root, "promotions"),
                                        read_table(spark, root, "customer_traffic").where(in_year))
-    _write_by_date(table, f"{out_dir}/store_days")
-    return read_store_days(spark, f"{out_dir}/store_days").where(in_year)
-
+    table.hint("rebalance", "date").write.partitionBy("date").parquet(f"{out_dir}/store_days/{folder}")
+    runs = _read_or_empty(spark, RUN_SCHEMA, f"{out_dir}/runs")
+    number = (runs.agg(F.max("run")).first()[0] or 0) + 1
+    spark.createDataFrame([(number, year, f"store_days/{folder}")], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out_dir}/runs")
+    return read_store_days(spark, out_dir, year)
 
-def _applied(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(APPLIED_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], APPLIED_SCHEMA)
 
+def store_day_versions(sales: DataFrame, promotions: DataFrame, traffic: DataFrame, files: DataFrame) -> DataFrame:
+    """Each store-day as it stood after every file that touched it.
 
-def upsert_late_files(spark: SparkSession, root: str, state_dir: str | None = None,
-                      batch_files: int = 256) -> DataFrame:
+    ``files`` numbers the files (``file_id``, ``position``) in the order they apply. The
+    row of a position equals ``store_daily_sales`` over the files up to it: totals run on
+    from file to file, and a product-day counts from the first file that has it.
+    """
+    keys = ["date", "store_id"]
+    lines = assemble.keyed_lines(sales).join(files, "file_id")
+    totals = lines.groupBy(*keys, "position").agg(
+        F.sum(F.col("revenue").cast(assemble.MONEY)).alias("sales"), F.sum("quantity_sold").alias("quantity_sold"),
+        F.sum(F.col("profit").cast(assemble.MONEY)).alias("profit"), F.count("*").alias("lines"))
+    first = lines.groupBy(*assemble.LINE_KEYS).agg(F.min("position").alias("position"))
+    shares = (first.join(assemble.promotion_days(promotions), ["date", "product_id"], "left")
+              .groupBy(*keys, "position").agg(F.count("*").alias("products"), F.count("promo_flag").alias("promoted")))
+    visits = traffic.join(files, "file_id").groupBy(*keys, "position").agg(
+        F.sum("customer_traffic").alias("customer_traffic"), F.max("is_holiday").alias("is_holiday"), F.count("*").alias("reports"))
+    changes = (totals.unionByName(shares, allowMissingColumns=True).unionByName(visits, allowMissingColumns=True)
+               .groupBy(*keys, "position").agg(*[F.max(c).alias(c) for c in (
+                   "sales", "quantity_sold", "profit", "lines", "products", "promoted", "customer_traffic", "is_holiday", "reports")]))
+    so_far = Window.partitionBy(*keys).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column).over(so_far), F.lit(0))
+
+    return changes.select(
+        *keys, total("sales").cast("double").alias("sales"), (total("promoted") / F.sum("products").over(so_far)).alias("has_promotion"),
+        total("quantity_sold").cast("bigint").alias("quantity_sold"), total("profit").cast("double").alias("profit"),
+        F.when(total("reports") > 0, total("customer_traffic")).cast("bigint").alias("customer_traffic"),
+        F.max("is_holiday").over(so_far).alias("is_holiday"), "position", total("lines").alias("lines")).where("lines > 0").drop("lines")
+
+
+def store_days_as_of(spark: SparkSession, state_dir: str, position: int | None = None) -> DataFrame:
+    """The merged table after the file at ``position`` in the order applied; after the last by default."""
+    applied = _read_or_empty(spark, FILE_SCHEMA, f"{state_dir}/applied")
+    folders = [f"{state_dir}/{r.folder}" for r in applied.select("folder").distinct().collect()]  # one for each run
+    versions = _read_or_empty(spark, VERSION_SCHEMA, *folders)
+    if position is not None:
+        versions = versions.where(F.col("position") <= position)
+    values = [c for c in STORE_DAY_SCHEMA.fieldNames() if c not in ("date", "store_id")]
+    newest = versions.groupBy("date", "store_id").agg(F.max_by(F.struct(*values), "position").alias("v"))
+    return newest.select("date", "store_id", "v.*").select(*STORE_DAY_SCHEMA.fieldNames())
+
+
+def upsert_late_files(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Merge newly landed sales and footfall files into the stored store-day table.
 
-    Files are taken in order of landed_at, then file_id, ``batch_files`` at a time; the
-    table after a batch equals the store-day table over every file applied so far, as if
-    the files had been merged one by one. A batch rewrites only the day folders of the
-    (date, store_id) rows its files touch: those rows are recomputed from the lines and
-    reports of all applied files, the other rows of those days are carried over. The
-    batch's file_ids are then appended to an applied-files log; files already in the
-    log are skipped, so a replay is a no-op and a stopped run resumes at the first
-    unapplied file. A re-delivered file has a new file_id and counts as new rows.
+    Files apply one by one in order of landed_at, then file_id. One pass over the lines
+    writes, for every file, the store-days it touches as they stand after it, so the table
+    after any file can be read back (``store_days_as_of``). The files are then added to the
+    log of applied ones, which publishes them: a replay is a no-op, and a run that stopped
+    starts again at the first unapplied file. A re-delivered file has a new file_id and
+    counts as new rows.
     """
     state_dir = (state_dir or scratch_path(spark, "store-days-upsert")).rstrip("/")
-    table_path, log_path = f"{state_dir}/store_days", f"{state_dir}/applied"
-    sales = read_table(spark, root, "store_sales")
-    traffic = read_table(spark, root, "customer_traffic")
-    promotions = read_table(spark, root, "promotions")
-    landed = (read_table(spark, root, "landed_files")
-              .where(F.col("feed").isin("sales", "customer_traffic"))
-              .select("file_id", "feed", "landed_at"))
-    pending = landed.join(_applied(spark, log_path).select("file_id"), "file_id", "left_anti")
+    sales, traffic, promotions, landed = (read_table(spark, root, t) for t in ("store_sales", "customer_traffic", "promotions", "landed_files"))
+    applied = _read_or_empty(spark, FILE_SCHEMA, f"{state_dir}/applied")
+    done = applied.agg(F.max("position")).first()[0] or 0
     # One row per landed file: numbering the manifest is cheap.
-    order = Window.orderBy("landed_at", "file_id")
-    pending = pending.withColumn("batch", F.floor((F.row_number().over(order) - 1) / batch_files)).checkpoint()
-    batches = pending.agg(F.max("batch")).first()[0]
-    for batch in range(0 if batches is None else int(batches) + 1):
-        files = pending.where(F.col("batch") == batch)
-        applied = _applied(spark, log_path).select("file_id").unionByName(files.select("file_id"))
-        touched = (sales.join(files, "file_id", "left_semi").select("date", "store_id")
-                   .unionByName(traffic.join(files, "file_id", "left_semi").select("date", "store_id"))
-                   .where(F.col("date").isNotNull()).distinct())
-        days = touched.select("date").distinct()
-        fresh = assemble.store_daily_sales(
-            sales.join(applied, "file_id", "left_semi").join(touched, ["date", "store_id"], "left_semi"),
-            promotions,
-            traffic.join(applied, "file_id", "left_semi").join(touched, ["date", "store_id"], "left_semi"))
-        kept = (read_store_days(spark, table_path).join(days, "date", "left_semi")
-                .join(touched, ["date", "store_id"], "left_anti"))
-        # Materialise the new day folders first, so the write never reads its own target.
-        rewritten = kept.unionByName(fresh).checkpoint()
-        _write_by_date(rewritten, table_path)
-        files.select("file_id", "feed", "landed_at", F.col("batch").cast("bigint")) \
-            .write.mode("append").parquet(log_path)
-    return read_store_days(spark, table_path)
+    number = F.row_number().over(Window.orderBy("landed_at", "file_id")).cast("bigint") + done
+    folder = f"versions/{uuid.uuid4().hex}"
+    pending = (landed.where(F.col("feed").isin("sales", "customer_traffic")).join(applied, "file_id", "left_anti")
+               .select("file_id", "feed", "landed_at", number.alias("position"), F.lit(folder).alias("folder")))
+    if not pending.isEmpty():
+        new = pending.select("file_id", "position")
+        keys = ["date", "store_id"]
+        touched = (sales.join(new, "file_id", "left_semi").select(*keys)
+                   .unionByName(traffic.join(new, "file_id", "left_semi").select(*keys)).distinct())
+        versions = store_day_versions(sales.join(touched, keys, "left_semi"), promotions, traffic.join(touched, keys, "left_semi"),
+                                      applied.select("file_id", "position").unionByName(new))
+        versions.where(F.col("position") > done).write.parquet(f"{state_dir}/{folder}")
+        pending.coalesce(1).write.mode("append").parquet(f"{state_dir}/applied")
+    return store_days_as_of(spark, state_dir)

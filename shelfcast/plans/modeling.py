@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import ForecastSettings
+from ..config import FeatureSettings, ForecastSettings
 from ..functions import calendar
 from ..operators import features, modeling, quality
 from ..operators.features import STORE_SERIES
-from ..session import scratch_path
+from ..operators.series import SeriesSpec
+from ..session import scratch_path, shared_dir
 from ..sources.schemas import STORE_DAY_COLUMNS, STORE_DAY_NUMERIC
-from ..sources.tables import read_table
+from ..sources.tables import read_table, stored_columns
 from .store_day import all_features, training_table
 
 
@@ -23,10 +25,23 @@ def chronological_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_data(spark: SparkSession, root: str) -> DataFrame:
-    """All features, then the chronological split; rows without a target dropped."""
-    table = all_features(spark, root)
-    modeling.require_columns(table, ["date", "sales", "store_id"])
-    return modeling.chronological_split(table).where(F.col("sales").isNotNull())
+    """All features of the store-day table, then the chronological split; rows without a target
+    dropped. Fails at once when the stored sales lines lack what the table is built from."""
+    stored = stored_columns(spark, root, "store_sales")
+    parts = {"date": "date", "sales": "revenue", "store_id": "store_id"}
+    missing = [column for column, part in parts.items() if part not in stored]
+    if missing:
+        raise ValueError(f"missing required columns: {', '.join(missing)}")
+    return prepare_table(training_table(spark, root))
+
+
+def prepare_table(table: DataFrame, spec: SeriesSpec = STORE_SERIES, settings: FeatureSettings = FeatureSettings(),
+                  categorical_cols: Sequence[str] | None = None) -> DataFrame:
+    """Features and chronological split of a user's own table, whose date, target and group
+    columns ``spec`` names. Fails at once, naming them, when the table lacks any of these."""
+    modeling.require_columns(table, [spec.date, spec.target, *spec.group_cols, *(categorical_cols or ())])
+    made = features.all_features(table, spec, settings, categorical_cols)
+    return modeling.chronological_split(made, (spec.date, *spec.group_cols)).where(F.col(spec.target).isNotNull())
 
 
 def time_series_cv_folds(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +100,8 @@ def train_gbt_forecaster(spark: SparkSession, root: str, out_dir: str | None = N
 
     The fitted model, its parameters and the test metrics are saved under ``out_dir``.
     """
-    prepared = modeling.label_encode(prepare_data(spark, root), ["store_id"]).cache()
+    shared_dir(spark)
+    prepared = modeling.label_encode(prepare_data(spark, root), ["store_id"]).checkpoint()
     columns = modeling.feature_columns(prepared, ["date", "split", "sales"])
     model = modeling.fit_gbt(prepared.where(F.col("split") == "train"), "sales", columns, settings)
     test = modeling.assemble_features(prepared.where(F.col("split") == "test"), columns)
@@ -103,21 +119,19 @@ def train_gbt_forecaster(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def batch_forecast_horizon(spark: SparkSession, root: str,
-                           settings: ForecastSettings = ForecastSettings(),
-                           history_days: int = 56) -> DataFrame:
+                           settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Next ``horizon_days`` of sales per store with 80% and 95% intervals.
 
-    The point forecast of a future day is the store's mean sales on the same weekday
-    over its last ``history_days`` days; the interval half-width is the normal quantile
-    times the sample deviation of the store's recent sales on that weekday. Stores are
+    All stores start on the day after the table's last one. The point forecast of a future
+    day is the store's mean sales on the same weekday over its whole history; the interval
+    half-width is the normal quantile times the sample deviation of those sales. Stores are
     numbered into batches of ``batch_size`` so a downstream writer can publish them
     batch by batch.
     """
     table = training_table(spark, root).select("store_id", "date", "sales")
-    last = table.groupBy("store_id").agg(F.max("date").alias("_last"))
-    recent = (table.join(last, "store_id")
-              .where(F.col("date") > F.date_sub("_last", history_days))
-              .withColumn("_dow", calendar.day_of_week("date")))
+    last = table.groupBy("store_id").agg(F.max("date").alias("_own_last")).select(
+        "store_id", table.agg(F.max("date")).scalar().alias("_last"))
+    recent = table.withColumn("_dow", calendar.day_of_week("date"))
     profile = recent.groupBy("store_id", "_dow").agg(F.avg("sales").alias("forecast"),
                                                      F.stddev_samp("sales").alias("_sd"))
     fallback = recent.groupBy("store_id").agg(F.avg("sales").alias("_mean"), F.stddev_samp("sales").alias("_sd_all"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from ..config import ValidationSettings
 from ..operators import feeds, quality
 from ..session import scratch_path
 from ..sources.schemas import STORE_DAY_NUMERIC
-from ..sources.tables import read_table
+from ..sources.tables import read_table, stored_columns
 from .store_day import training_table
 
 
@@ -83,7 +85,7 @@ def global_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _by_year(table: DataFrame, year: int) -> DataFrame:
-    return table.where(F.year("date") == year)
+    return table.where(F.col("date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
 
 
 def mean_shift(spark: SparkSession, root: str, train_year: int = 2022, new_year: int = 2023) -> DataFrame:
@@ -118,7 +120,7 @@ def table_shapes(spark: SparkSession, root: str) -> DataFrame:
         table = read_table(spark, root, name)
         frames.append(table.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count",
-            F.array(*[F.lit(c) for c in table.columns]).alias("columns")))
+            F.array(*[F.lit(c) for c in stored_columns(spark, root, name)]).alias("columns")))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

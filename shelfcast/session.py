@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,14 +44,15 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     The folder must be visible to every executor (a distributed file system on a
-    cluster). It is only set here when the session has none, as in local tests.
+    cluster). It is only set here when the session has none: then it lies in the warehouse,
+    which executors share as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     if not configured:
-        configured = os.path.join(os.environ.get("TMPDIR", "/tmp"), "shelfcast-checkpoints")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shelfcast-checkpoints"
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

@@ -28,11 +28,11 @@ def day_folder_columns(date_col: str = "date") -> dict:
 def write_day_partitions(df: DataFrame, path: str, date_col: str = "date") -> None:
     """Write rows under ``year=YYYY/month=MM/day=DD`` folders, keeping ``date`` in the rows.
 
-    Rows are clustered by their folder first so each task writes whole folders and the
-    number of output files stays proportional to the number of days, not tasks x days.
+    Rows are gathered by folder first, so small days are one file each. The gathering is
+    a hint that lets Spark split a large day among several tasks.
     """
     foldered = df.withColumns(day_folder_columns(date_col))
-    (foldered.repartition(*DAY_KEYS)
+    (foldered.hint("rebalance", *DAY_KEYS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*DAY_KEYS).parquet(path))
 
@@ -52,7 +52,7 @@ def weekly_snapshot(df: DataFrame, date_col: str = "date") -> DataFrame:
 def write_weekly_snapshot(df: DataFrame, path: str, date_col: str = "date") -> None:
     """Write Sunday rows under ``year=Y/week=WW`` folders, whole folders per job."""
     snap = weekly_snapshot(df, date_col).withColumn("week", F.lpad(F.col("week").cast("string"), 2, "0"))
-    (snap.repartition(*WEEK_KEYS)
+    (snap.hint("rebalance", *WEEK_KEYS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*WEEK_KEYS).parquet(path))
 

@@ -28,6 +28,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stored_columns(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Column names of a stored table as its files have them, declared or not."""
+    return spark.read.parquet(table_path(root, name)).columns
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, name) for name in names]
 
