@@ -105,14 +105,20 @@ def all_features(spark: SparkSession, root: str) -> DataFrame:
     return features.all_features(training_table(spark, root))
 
 
+ADVANCED_COLUMNS = (
+    "sales_ewm_7", "sales_ewm_14", "trend", "trend_squared", "sales_velocity", "sales_acceleration",
+    "sales_ratio_to_7d_avg", "sales_ratio_to_30d_avg", "day_of_month", "is_month_start", "is_month_end",
+    "week_of_month", "days_since_month_start", "quarter_progress", "is_quarter_end", "sales_ratio_to_7d", "sales_ratio_to_30d")
+
+
 def advanced_features(spark: SparkSession, root: str) -> DataFrame:
     """Exponential averages, trend, differences, ratios and month/quarter position."""
-    out = features.advanced_features(training_table(spark, root))
-    return out.select(*STORE_DAY_COLUMNS, "sales_ewm_7", "sales_ewm_14", "trend", "trend_squared",
-                      "sales_velocity", "sales_acceleration", "sales_ratio_to_7d_avg",
-                      "sales_ratio_to_30d_avg", "day_of_month", "is_month_start", "is_month_end",
-                      "week_of_month", "days_since_month_start", "quarter_progress", "is_quarter_end",
-                      "sales_ratio_to_7d", "sales_ratio_to_30d")
+    return features.advanced_features(training_table(spark, root)).select(*STORE_DAY_COLUMNS, *ADVANCED_COLUMNS)
+
+
+def per_series_advanced_features(spark: SparkSession, root: str) -> DataFrame:
+    """The advanced features with differences and ratios that never look into another store's series."""
+    return features.advanced_features(training_table(spark, root), per_series=True).select(*STORE_DAY_COLUMNS, *ADVANCED_COLUMNS)
 
 
 def leak_free_features(spark: SparkSession, root: str) -> DataFrame:
