@@ -63,8 +63,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that ``find_copies`` drops."""
-    dropped = find_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped_id"))
+    """The rows of ``docs`` without those that ``find_copies`` drops. Rows that share an id stay
+    together when one of them does, so no text is lost with them; rows without an id always stay."""
+    dropped = (find_copies(docs, id_col, text_col).groupBy(F.col("doc_id").alias("_dropped_id"))
+               .agg(F.bool_or("kept").alias("_kept")).where("not _kept"))
     return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
 
 

@@ -121,6 +121,13 @@ def test_similar_vectors(spark):
     assert sorted(map(tuple, embedding_dedup.similar_vectors(df, tile=40).collect())) == sorted(expected)
 
 
+def test_dropping_loses_no_text_of_rows_that_share_an_id(spark):
+    rows = [(1, "a b c d"), (2, "a  b c d"), (3, "a b c d"), (3, "only here and nowhere else"), (None, "a b c d")]
+    for drop in (exact_dedup.drop_copies, simhash.drop_near_duplicates):
+        assert sorted((r.doc_id or 0, r.text) for r in drop(frame(spark, rows)).collect()) == [
+            (0, "a b c d"), (1, "a b c d"), (3, "a b c d"), (3, "only here and nowhere else")]
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert exact_dedup.find_copies(none).isEmpty() and simhash.near_duplicates(none).isEmpty()
