@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import day_of
 
-# Money columns hold cents; summing them as decimals keeps totals exact and independent
-# of the order in which partial sums are combined.
-MONEY = "decimal(38,6)"
+# Money columns hold cents, or more places where revenue was worked out; summing them as
+# decimals keeps totals independent of the order in which partial sums are combined.
+MONEY = "decimal(38,10)"
 
 LINE_KEYS = ("date", "store_id", "product_id", "category")
 

@@ -156,49 +156,41 @@ def weather_by_store_day(traffic: DataFrame) -> DataFrame:
             .agg(F.avg("weather_impact").alias("weather_impact")))
 
 
-def baseline_traffic(keys: DataFrame, stores: DataFrame, weather: DataFrame,
-                     events: DataFrame | None = None) -> DataFrame:
-    """Expected visitors of each (date, store_id) of ``keys``: base traffic x weekday
-    factor x 1.3 on federal holidays x weather factor clamped to [0.5, 1.2] x store-event
-    factor, truncated to whole visitors.
-
-    ``weather`` holds one ``weather_impact`` per (date, store_id); store-days without a
-    weather report or without a known store get no row.
+def baseline_traffic(stores: DataFrame, weather: DataFrame, events: DataFrame,
+                     start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
+    """Expected visitors (date, store_id, expected_traffic) of every store on every day of the
+    range from its opening on: base traffic x weekday factor x 1.3 on federal holidays x
+    weather factor clamped to [0.5, 1.2] x store-event factor, cut to whole visitors.
+
+    ``weather`` holds one ``weather_impact`` per (date, store_id); days without a report count
+    as 1. An event of unknown impact leaves the day's traffic null.
     """
-    out = (keys.join(stores.select("store_id", "base_traffic"), "store_id", "inner")
-           .join(weather.select("date", "store_id", "weather_impact"), ["date", "store_id"], "inner"))
-    factor = F.lit(1.0)
-    if events is not None:
-        out = store_event_impact(out, events)
-        factor = F.col("event_factor")
+    first = F.greatest(F.col("opened_on"), _date(start))
+    days = (stores.where(first <= _date(end)).select("store_id", "base_traffic", F.explode(F.sequence(first, _date(end))).alias("date"))
+            .join(weather.select("date", "store_id", "weather_impact"), ["date", "store_id"], "left"))
     holiday = F.when(calendar.is_federal_holiday("date") == 1, 1.3).otherwise(1.0)
-    weather_factor = F.least(F.greatest(F.col("weather_impact"), F.lit(0.5)), F.lit(1.2))
-    traffic = F.floor(F.col("base_traffic") * calendar.weekday_factor("date") * holiday
-                      * weather_factor * factor)
-    return out.withColumn("baseline_traffic", traffic.cast("double"))
+    reported = F.least(F.greatest(F.coalesce("weather_impact", F.lit(1.0)), F.lit(0.5)), F.lit(1.2))
+    traffic = F.col("base_traffic") * calendar.weekday_factor("date") * holiday * reported * F.col("event_factor")
+    return store_event_impact(days, events).select("date", "store_id", traffic.cast("bigint").alias("expected_traffic"))
 
 
 def baseline_demand(keys: DataFrame, stores: DataFrame, products: DataFrame,
-                    promotions: DataFrame, weather: DataFrame,
-                    events: DataFrame | None = None) -> DataFrame:
+                    promotions: DataFrame, traffic: DataFrame) -> DataFrame:
     """Noise-free expected units per (date, store_id, product_id) of ``keys``.
 
-    expected_quantity = baseline traffic x 0.001 x size factor / (1 + price / 100)
-    x seasonality factor x promotion uplift; expected_units is its floor. Rows whose
-    store or product is unknown, or whose traffic cannot be computed, are dropped; an
-    unknown size or a first promotion without a discount leaves the forecast null.
+    expected_quantity = expected traffic x 0.001 x size factor / (1 + price / 100)
+    x seasonality factor x promotion uplift; expected_units is its floor. ``traffic`` comes
+    from ``baseline_traffic``. Rows whose store or product is unknown, or whose store-day has
+    no row there, are dropped; unknown traffic or size and a first promotion without a
+    discount leave the forecast null.
     """
-    store_keys = keys.select("date", "store_id").distinct()
-    traffic = baseline_traffic(store_keys, stores, weather, events) \
-        .select("date", "store_id", "baseline_traffic")
     uplift = promotion_uplift(keys.select("date", "product_id").distinct(), promotions)
     out = (keys.select("date", "store_id", "product_id")
            .join(traffic, ["date", "store_id"], "inner")
            .join(stores.select("store_id", "size"), "store_id", "inner")
            .join(products.select("product_id", "price", "seasonality"), "product_id", "inner")
-           .join(uplift, ["date", "product_id"], "left")
-           .where(F.col("baseline_traffic").isNotNull()))
-    quantity = (F.col("baseline_traffic") * 0.001 * size_factor(F.col("size"))
+           .join(uplift, ["date", "product_id"], "left"))
+    quantity = (F.col("expected_traffic") * 0.001 * size_factor(F.col("size"))
                 * (1 / (1 + F.col("price") / 100))
                 * calendar.seasonality_factor("date", "seasonality")
                 * F.col("uplift"))

@@ -43,19 +43,6 @@ def add_calendar_features(df: DataFrame, date_col: str = "date",
                                  settings.cyclical_periods)
 
 
-def add_month_quarter_position(df: DataFrame, date_col: str = "date") -> DataFrame:
-    """Position in month and quarter; ``promotion_weekend`` when a promotion share exists."""
-    out = df.withColumns(calendar.month_position(date_col))
-    return out
-
-
-def add_promotion_weekend(df: DataFrame, date_col: str = "date") -> DataFrame:
-    if "has_promotion" not in df.columns:
-        return df
-    weekend = F.col("is_weekend") if "is_weekend" in df.columns else calendar.is_weekend(date_col)
-    return df.withColumn("promotion_weekend", F.col("has_promotion") * weekend)
-
-
 def is_fill_column(name: str) -> bool:
     """Columns filled forward/backward: the lag and rolling features (name rule)."""
     return "lag" in name or "rolling" in name

@@ -66,6 +66,37 @@ def dedupe_resent_files(sales: DataFrame, landed: DataFrame) -> DataFrame:
     return sales.join(latest_delivery(landed, sales), "file_id", "left_semi").select(*sales.columns)
 
 
+def without_redeliveries(sales: DataFrame) -> DataFrame:
+    """Sales lines of one file for each set of distinct lines: of files that hold the same ones,
+    ``file_id`` and ``loaded_at`` aside, the latest counts. Repeats inside it are kept.
+
+    Files are compared by the number and sums of two independent 64-bit hashes of their
+    distinct lines, so only hashes are shuffled and no file is gathered in a task.
+    """
+    content = [c for c in sales.columns if c not in ("file_id", "loaded_at")]
+    # Hashes skip nulls, so their places are hashed as well.
+    cells = [*content, *[F.col(c).isNull() for c in content]]
+    lines = sales.groupBy("file_id", F.xxhash64(*cells).alias("_a"), F.xxhash64(F.lit("second"), *cells).alias("_b")) \
+        .agg(F.max("loaded_at").alias("loaded_at"))
+    files = lines.groupBy("file_id").agg(
+        F.count("*").alias("_n"), *[F.sum(F.col(h).cast("decimal(38,0)")).alias(h) for h in ("_a", "_b")],
+        F.max("loaded_at").alias("loaded_at"))
+    kept = files.groupBy("_n", "_a", "_b").agg(F.max_by("file_id", F.struct("loaded_at", "file_id")).alias("file_id"))
+    return sales.join(kept, "file_id", "left_semi").select(*sales.columns)
+
+
+def restore_missing(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Fill a missing category from the catalog, a missing revenue from quantity, price and
+    discount, and then a missing profit from revenue and cost; null where an input is missing."""
+    catalog = products.select("product_id", F.col("category").alias("_category"))
+    revenue = F.col("quantity_sold") * F.col("unit_price") * (1 - F.col("discount_percent"))
+    return (sales.join(catalog, "product_id", "left")
+            .withColumn("category", F.coalesce("category", "_category"))
+            .withColumn("revenue", F.coalesce(F.col("revenue"), revenue))
+            .withColumn("profit", F.coalesce(F.col("profit"), F.col("revenue") - F.col("cost")))
+            .select(*sales.columns))
+
+
 def quarantine_reasons(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Every line plus ``reasons``: the broken rules in reporting order (empty = clean).
 

@@ -305,8 +305,23 @@ def mean_shift(train: DataFrame, new: DataFrame, columns: Sequence[str], sigmas:
             .withColumn("flagged", F.abs(F.col("new_mean") - F.col("train_mean")) > sigmas * F.col("train_std")))
 
 
+def prediction_checks(new: DataFrame, stats: DataFrame, settings: ValidationSettings = ValidationSettings()) -> DataFrame:
+    """Rows (check, column_name, bad_values, train_mean, train_std, new_mean, passed) on new data.
+
+    'schema' has a row per contract column. 'shift' has one per column of ``stats``
+    (column_name, mean, std) whose statistics and new mean are known.
+    """
+    schema = validate_schema(new, settings).select(F.lit("schema").alias("check"), "column_name", "bad_values", "passed")
+    fresh = moment_table(new, numeric_columns(new)).select("column_name", F.col("mean").alias("new_mean"))
+    shift = (stats.select("column_name", F.col("mean").alias("train_mean"), F.col("std").alias("train_std")).join(fresh, "column_name")
+             .withColumn("passed", F.abs(F.col("new_mean") - F.col("train_mean")) <= settings.drift_sigmas * F.col("train_std"))
+             .where(F.col("passed").isNotNull()).withColumn("check", F.lit("shift")))
+    return schema.unionByName(shift, allowMissingColumns=True).select(
+        "check", "column_name", "bad_values", "train_mean", "train_std", "new_mean", "passed")
+
+
 def ks_statistic(reference: DataFrame, new: DataFrame, columns: Sequence[str],
-                 blocks: int = 1024) -> DataFrame:
+                 blocks: int = 1024, group: int = 32) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic per column over non-null values.
 
     Values are counted per (column, value, sample). The distinct values of a column are
@@ -321,9 +336,13 @@ def ks_statistic(reference: DataFrame, new: DataFrame, columns: Sequence[str],
         F.sum("_ref").alias("_a"), F.sum(1 - F.col("_ref")).alias("_b"))
     cuts = counts.groupBy("column_name").agg(
         F.percentile_approx("value", [i / blocks for i in range(1, blocks)], 10 * blocks).alias("_cuts"))
-    blocked = (counts.join(cuts, "column_name")
-               .withColumn("_block", F.size(F.filter("_cuts", lambda c: c < F.col("value"))))
-               .drop("_cuts"))
+    # Every ``group``-th cut finds the stretch of cuts that a value lies in, then only that is searched.
+    coarse = F.filter("_cuts", lambda c, k: (k + 1) % group == 0)
+    below = lambda found: F.size(F.filter(found, lambda c: c < F.col("value")))
+    blocked = (counts.join(F.broadcast(cuts.withColumn("_coarse", coarse)), "column_name")
+               .withColumn("_start", below(F.col("_coarse")) * group)
+               .withColumn("_block", F.col("_start") + below(F.slice("_cuts", F.col("_start") + 1, F.lit(group))))
+               .drop("_cuts", "_coarse", "_start"))
     inside = Window.partitionBy("column_name", "_block").orderBy("value") \
         .rowsBetween(Window.unboundedPreceding, 0)
     running = blocked.select("column_name", "_block", "value",

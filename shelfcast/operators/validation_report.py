@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from ..config import ValidationSettings
 from . import quality
 
-REPORT_SCHEMA = "section string, column_name string, metric string, value double"
-
 
 def _rows(frame: DataFrame, section: str, column: str, metrics: list[str]) -> DataFrame:
     """Unpivot ``metrics`` of each row of ``frame`` (keyed by ``column``) to tidy rows."""

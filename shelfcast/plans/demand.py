@@ -62,14 +62,17 @@ def holiday_calendar(spark: SparkSession, root: str) -> DataFrame:
     return demand.holiday_flags(read_table(spark, root, "store_sales"))
 
 
+def baseline_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Noise-free expected visitors of every store on every calendar day since it opened."""
+    weather = demand.weather_by_store_day(read_table(spark, root, "customer_traffic"))
+    return demand.baseline_traffic(read_table(spark, root, "stores"), weather, read_table(spark, root, "store_events"))
+
+
 def baseline_demand(spark: SparkSession, root: str) -> DataFrame:
     """Noise-free expected units per store, product and day of the product-day roll-up."""
-    sales, promotions, traffic = (read_table(spark, root, n) for n in
-                                  ("store_sales", "promotions", "customer_traffic"))
-    keys = assemble.keyed_lines(sales).select("date", "store_id", "product_id").distinct()
-    return demand.baseline_demand(
-        keys, read_table(spark, root, "stores"), read_table(spark, root, "products"), promotions,
-        demand.weather_by_store_day(traffic), read_table(spark, root, "store_events"))
+    keys = assemble.keyed_lines(read_table(spark, root, "store_sales")).select("date", "store_id", "product_id").distinct()
+    return demand.baseline_demand(keys, read_table(spark, root, "stores"), read_table(spark, root, "products"),
+                                  read_table(spark, root, "promotions"), baseline_traffic(spark, root))
 
 
 def promotion_calendar(spark: SparkSession, root: str) -> DataFrame:

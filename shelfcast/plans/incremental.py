@@ -74,6 +74,24 @@ def weekly_training_run(spark: SparkSession, root: str, year: int = 2022,
     return read_store_days(spark, out_dir, year)
 
 
+def clean_training_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Build the store-day table from cleaned feeds.
+
+    Re-delivered sales files and repeated footfall reports count once, missing categories,
+    revenues and profits are restored, and lines that still break a quality rule go to
+    ``quarantined`` under ``out_dir`` with their reasons. The rest makes ``store_days``.
+    """
+    out_dir = (out_dir or scratch_path(spark, "clean-training")).rstrip("/")
+    products = read_table(spark, root, "products")
+    lines = feeds.restore_missing(feeds.without_redeliveries(read_table(spark, root, "store_sales")), products)
+    tagged = feeds.quarantine_reasons(lines, read_table(spark, root, "stores"), products)
+    tagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_dir}/quarantined")
+    reports = read_table(spark, root, "customer_traffic").drop("file_id", "loaded_at").distinct()
+    table = assemble.store_daily_sales(tagged.where(F.size("reasons") == 0), read_table(spark, root, "promotions"), reports)
+    table.write.mode("overwrite").parquet(f"{out_dir}/store_days")
+    return spark.read.schema(STORE_DAY_SCHEMA).parquet(f"{out_dir}/store_days")
+
+
 def store_day_versions(sales: DataFrame, promotions: DataFrame, traffic: DataFrame, files: DataFrame) -> DataFrame:
     """Each store-day as it stood after every file that touched it.
 

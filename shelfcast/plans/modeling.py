@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import FeatureSettings, ForecastSettings
+from ..config import ForecastSettings, Settings, load_settings
 from ..functions import calendar
 from ..operators import features, modeling, quality
 from ..operators.features import STORE_SERIES
@@ -16,7 +16,7 @@ from ..operators.series import SeriesSpec
 from ..session import scratch_path, shared_dir
 from ..sources.schemas import STORE_DAY_COLUMNS, STORE_DAY_NUMERIC
 from ..sources.tables import read_table, stored_columns
-from .store_day import all_features, training_table
+from .store_day import all_features, product_daily_sales, training_table
 
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
@@ -35,13 +35,21 @@ def prepare_data(spark: SparkSession, root: str) -> DataFrame:
     return prepare_table(training_table(spark, root))
 
 
-def prepare_table(table: DataFrame, spec: SeriesSpec = STORE_SERIES, settings: FeatureSettings = FeatureSettings(),
+def prepare_table(table: DataFrame, spec: SeriesSpec = STORE_SERIES, settings: Settings = Settings(),
                   categorical_cols: Sequence[str] | None = None) -> DataFrame:
     """Features and chronological split of a user's own table, whose date, target and group
     columns ``spec`` names. Fails at once, naming them, when the table lacks any of these."""
     modeling.require_columns(table, [spec.date, spec.target, *spec.group_cols, *(categorical_cols or ())])
-    made = features.all_features(table, spec, settings, categorical_cols)
-    return modeling.chronological_split(made, (spec.date, *spec.group_cols)).where(F.col(spec.target).isNotNull())
+    made = features.all_features(table, spec, settings.features, categorical_cols)
+    split = modeling.chronological_split(made, (spec.date, *spec.group_cols), settings.split)
+    return split.where(F.col(spec.target).isNotNull())
+
+
+def prepare_product_data(spark: SparkSession, root: str, settings_path: str | None = None) -> DataFrame:
+    """Product demand prepared for training: features of each store-product series, then the
+    chronological split. Lags, windows and split sizes come from the settings file, if given."""
+    series = SeriesSpec("quantity_sold", "date", ("store_id", "product_id", "category"))
+    return prepare_table(product_daily_sales(spark, root), series, load_settings(settings_path), ["store_id", "category"])
 
 
 def time_series_cv_folds(spark: SparkSession, root: str) -> DataFrame:
@@ -76,6 +84,15 @@ def training_stats(spark: SparkSession, root: str, out_path: str | None = None)
     return spark.read.parquet(out_path)
 
 
+def check_prediction_data(spark: SparkSession, root: str, stats_path: str | None = None) -> DataFrame:
+    """Check the rows after the training split before prediction: their schema, and whether a
+    column's mean moved more than three deviations from the statistics that ``training_stats``
+    stored at ``stats_path``. Without a path these are made first."""
+    stats = spark.read.parquet(stats_path) if stats_path else training_stats(spark, root)
+    new = chronological_split(spark, root).where(F.col("split") != "train").drop("split")
+    return quality.prediction_checks(new, stats)
+
+
 def select_features(spark: SparkSession, root: str) -> DataFrame:
     """Random-forest ranking of the feature columns for store sales."""
     table = modeling.label_encode(all_features(spark, root), ["store_id"])

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from ..config import ValidationSettings
 from ..operators import feeds, quality
-from ..session import scratch_path
+from ..operators.validation_report import validation_report as build_report
+from ..session import scratch_path, staged
 from ..sources.schemas import STORE_DAY_NUMERIC
 from ..sources.tables import read_table, stored_columns
 from .store_day import training_table
 
 
+def _stored_table(spark: SparkSession, root: str) -> DataFrame:
+    """The store-day table, written once for jobs that read it several times."""
+    return staged(training_table(spark, root), "store-days")
+
+
 def validate_schema(spark: SparkSession, root: str) -> DataFrame:
     """Store-day table against the data contract of required, typed columns."""
     return quality.validate_schema(training_table(spark, root))
@@ -48,12 +54,12 @@ def range_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def outliers_iqr(spark: SparkSession, root: str) -> DataFrame:
     """Exact interquartile-range outlier counts of the store-day numeric columns."""
-    return quality.iqr_outliers(training_table(spark, root), STORE_DAY_NUMERIC)
+    return quality.iqr_outliers(_stored_table(spark, root), STORE_DAY_NUMERIC)
 
 
 def approx_outliers_iqr(spark: SparkSession, root: str) -> DataFrame:
     """IQR outlier counts with sketch quartiles (rank error within 0.01% of the count)."""
-    table = training_table(spark, root)
+    table = _stored_table(spark, root)
     quartiles = quality.approx_quartiles(table, STORE_DAY_NUMERIC)
     return quality.iqr_outliers(table, STORE_DAY_NUMERIC, quartiles=quartiles) \
         .select("column_name", "q1", "q3", "outliers")
@@ -61,7 +67,7 @@ def approx_outliers_iqr(spark: SparkSession, root: str) -> DataFrame:
 
 def outliers_zscore(spark: SparkSession, root: str) -> DataFrame:
     """Z-score outlier counts of the store-day numeric columns."""
-    return quality.zscore_outliers(training_table(spark, root), STORE_DAY_NUMERIC)
+    return quality.zscore_outliers(_stored_table(spark, root), STORE_DAY_NUMERIC)
 
 
 def contract_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -97,15 +103,14 @@ def mean_shift(spark: SparkSession, root: str, train_year: int = 2022, new_year:
 
 def ks_drift(spark: SparkSession, root: str, train_year: int = 2022, new_year: int = 2023) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov drift between the training and the new year."""
-    table = training_table(spark, root)
+    table = _stored_table(spark, root)
     stat = quality.ks_statistic(_by_year(table, train_year), _by_year(table, new_year), STORE_DAY_NUMERIC)
     return stat.withColumn("drift", F.col("statistic") > ValidationSettings().ks_threshold)
 
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
     """One tidy report (section, column_name, metric, value) of the store-day table."""
-    from ..operators.validation_report import validation_report as build
-    return build(training_table(spark, root))
+    return build_report(_stored_table(spark, root))
 
 
 def sales_file_checks(spark: SparkSession, root: str) -> DataFrame:

@@ -16,9 +16,9 @@ WITH lines AS (
   WHERE date IS NOT NULL AND product_id IS NOT NULL
 ), product_days AS (
   SELECT l.date, l.store_id, l.product_id, l.category,
-         sum(CAST(revenue AS DECIMAL(38,6))) AS sales,
+         sum(CAST(revenue AS DECIMAL(38,10))) AS sales,
          sum(quantity_sold) AS quantity_sold,
-         sum(CAST(profit AS DECIMAL(38,6))) AS profit,
+         sum(CAST(profit AS DECIMAL(38,10))) AS profit,
          max(CASE WHEN p.product_id IS NOT NULL THEN 1 ELSE 0 END) AS flag
   FROM lines l LEFT JOIN promo_days p ON p.date = l.date AND p.product_id = l.product_id
   GROUP BY ALL
@@ -47,9 +47,9 @@ WITH lines AS (
 ), pd AS (
   SELECT date, store_id, product_id, category,
          CAST(coalesce(sum(quantity_sold), 0) AS BIGINT) AS quantity_sold,
-         CAST(coalesce(sum(CAST(revenue AS DECIMAL(38,6))), 0) AS DOUBLE) AS sales,
-         CAST(coalesce(sum(CAST(cost AS DECIMAL(38,6))), 0) AS DOUBLE) AS cost,
-         CAST(coalesce(sum(CAST(profit AS DECIMAL(38,6))), 0) AS DOUBLE) AS profit,
+         CAST(coalesce(sum(CAST(revenue AS DECIMAL(38,10))), 0) AS DOUBLE) AS sales,
+         CAST(coalesce(sum(CAST(cost AS DECIMAL(38,10))), 0) AS DOUBLE) AS cost,
+         CAST(coalesce(sum(CAST(profit AS DECIMAL(38,10))), 0) AS DOUBLE) AS profit,
          avg(discount_percent) AS discount_percent, avg(unit_price) AS unit_price
   FROM lines GROUP BY ALL
 ), traffic AS (
@@ -163,43 +163,45 @@ SELECT date, CAST(isodow(date) - 1 AS INT) AS dayofweek,
        [0.9, 0.85, 0.85, 0.9, 1.1, 1.3, 1.2][isodow(date)] AS weekday_factor
 FROM (SELECT DISTINCT date FROM customer_traffic WHERE date IS NOT NULL)"""
 
-BASELINE_DEMAND_SQL = f"""
-WITH keys AS (
-  SELECT DISTINCT date, store_id, product_id FROM store_sales
-  WHERE date IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL AND category IS NOT NULL
-), weather AS (
-  SELECT date, store_id, avg(weather_impact) AS w FROM customer_traffic
-  WHERE weather_impact IS NOT NULL GROUP BY ALL
+BASELINE_TRAFFIC_SQL = f"""
+WITH weather AS (
+  SELECT date, store_id, avg(weather_impact) AS w FROM customer_traffic GROUP BY ALL
 ), per_type AS (
   SELECT store_id, CAST(date AS DATE) AS date, event_type, min(impact) AS impact,
          CASE event_type WHEN 'closure' THEN 0 WHEN 'renovation' THEN 1 ELSE 2 END AS r
   FROM store_events GROUP BY 1, 2, 3
 ), winner AS (
   SELECT * FROM per_type QUALIFY row_number() OVER (PARTITION BY store_id, date ORDER BY r, event_type) = 1
+), days AS (
+  SELECT store_id, base_traffic,
+         CAST(unnest(generate_series(greatest(opened_on, DATE '2022-01-01'), DATE '2023-12-31', INTERVAL 1 DAY)) AS DATE) AS d
+  FROM stores
+)
+SELECT k.d AS date, k.store_id,
+       CAST(trunc(k.base_traffic * CAST([0.9, 0.85, 0.85, 0.9, 1.1, 1.3, 1.2][isodow(k.d)] AS DOUBLE)
+                  * CAST(CASE WHEN {HOLIDAY_EXPR} THEN 1.3 ELSE 1.0 END AS DOUBLE)
+                  * least(greatest(coalesce(w.w, 1.0), 0.5), 1.2)
+                  * (1 + CASE WHEN e.store_id IS NULL THEN 0.0 ELSE e.impact END)) AS BIGINT) AS expected_traffic
+FROM days k
+LEFT JOIN weather w ON w.date = k.d AND w.store_id = k.store_id
+LEFT JOIN winner e ON e.date = k.d AND e.store_id = k.store_id"""
+
+BASELINE_DEMAND_SQL = f"""
+WITH keys AS (
+  SELECT DISTINCT date, store_id, product_id FROM store_sales
+  WHERE date IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL AND category IS NOT NULL
+), traffic AS ({BASELINE_TRAFFIC_SQL}
 ), firsts AS (
   SELECT CAST(date AS DATE) AS date, product_id, arg_min(discount_percent, promo_id) AS disc
   FROM promotions GROUP BY 1, 2
-), store_days AS (
-  SELECT DISTINCT date AS d, store_id FROM keys
-), traffic AS (
-  SELECT k.d, k.store_id,
-         floor(s.base_traffic * [0.9, 0.85, 0.85, 0.9, 1.1, 1.3, 1.2][isodow(k.d)]
-               * (CASE WHEN {HOLIDAY_EXPR} THEN 1.3 ELSE 1.0 END)
-               * least(greatest(w.w, 0.5), 1.2)
-               * (1 + CASE WHEN e.store_id IS NULL THEN 0.0 ELSE e.impact END)) AS bt
-  FROM store_days k
-  JOIN stores s ON s.store_id = k.store_id
-  JOIN weather w ON w.date = k.d AND w.store_id = k.store_id
-  LEFT JOIN winner e ON e.store_id = k.store_id AND e.date = k.d
 ), rows AS (
-  SELECT k.date AS d, k.store_id, k.product_id, t.bt, s.size, p.price, p.seasonality,
+  SELECT k.date AS d, k.store_id, k.product_id, CAST(t.expected_traffic AS DOUBLE) AS bt, s.size, p.price, p.seasonality,
          CASE WHEN f.product_id IS NULL THEN 0.0 ELSE f.disc END AS disc
   FROM keys k
-  JOIN traffic t ON t.d = k.date AND t.store_id = k.store_id
+  JOIN traffic t ON t.date = k.date AND t.store_id = k.store_id
   JOIN stores s ON s.store_id = k.store_id
   JOIN products p ON p.product_id = k.product_id
   LEFT JOIN firsts f ON f.date = k.date AND f.product_id = k.product_id
-  WHERE t.bt IS NOT NULL
 ), q AS (
   SELECT d AS date, store_id, product_id,
          bt * 0.001 * (CASE size WHEN 'large' THEN 1.0 WHEN 'medium' THEN 0.7 WHEN 'small' THEN 0.5 END)
@@ -519,7 +521,7 @@ FROM f"""
 STORE_PRODUCT_FEATURES_SQL = """
 WITH pd AS (
   SELECT date, store_id, product_id, category,
-         CAST(coalesce(sum(CAST(revenue AS DECIMAL(38,6))), 0) AS DOUBLE) AS sales
+         CAST(coalesce(sum(CAST(revenue AS DECIMAL(38,10))), 0) AS DOUBLE) AS sales
   FROM store_sales
   WHERE date IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL AND category IS NOT NULL
   GROUP BY ALL
@@ -585,7 +587,7 @@ WEEKLY_TRAINING_RUN_SQL = STORE_DAY_CTE.replace(
 
 UPSERT_LATE_FILES_SQL = TRAINING_TABLE_SQL
 STREAM_STORE_DAY_TOTALS_SQL = """
-SELECT date, store_id, CAST(coalesce(sum(CAST(revenue AS DECIMAL(38,6))), 0) AS DOUBLE) AS sales,
+SELECT date, store_id, CAST(coalesce(sum(CAST(revenue AS DECIMAL(38,10))), 0) AS DOUBLE) AS sales,
        CAST(coalesce(sum(quantity_sold), 0) AS BIGINT) AS quantity_sold, count(*) AS lines
 FROM store_sales GROUP BY date, store_id"""
 
@@ -594,3 +596,62 @@ SELECT file_id, count(*) AS rows, count(*) FILTER (WHERE quantity_sold < 0) AS n
        count(*) FILTER (WHERE revenue < 0) AS negative_revenue_rows,
        count(*) FILTER (WHERE revenue IS NULL) AS null_revenue_rows
 FROM store_sales GROUP BY file_id"""
+
+CLEAN_TRAINING_RUN_SQL = """
+WITH deliveries AS (
+  SELECT file_id, max(loaded_at) AS loaded_at,
+         list_sort(list(DISTINCT ROW(date, store_id, product_id, category, quantity_sold, unit_price, discount_percent,
+                                     revenue, cost, profit))) AS content
+  FROM store_sales GROUP BY file_id
+), counted AS (
+  SELECT file_id FROM deliveries QUALIFY row_number() OVER (PARTITION BY content ORDER BY loaded_at DESC, file_id DESC) = 1
+), restored AS (
+  SELECT s.* REPLACE (coalesce(s.category, p.category) AS category,
+                      coalesce(revenue, quantity_sold * unit_price * (1 - discount_percent)) AS revenue,
+                      coalesce(profit, coalesce(revenue, quantity_sold * unit_price * (1 - discount_percent)) - cost) AS profit)
+  FROM store_sales s LEFT JOIN products p ON p.product_id = s.product_id
+  WHERE file_id IN (SELECT file_id FROM counted)
+), clean AS (
+  SELECT * FROM restored
+  WHERE quantity_sold >= 0 AND unit_price IS NOT NULL AND discount_percent BETWEEN 0 AND 1 AND revenue >= 0
+    AND store_id IN (SELECT store_id FROM stores) AND product_id IN (SELECT product_id FROM products)
+), visits AS (
+  SELECT DISTINCT date, store_id, customer_traffic, weather_impact, is_holiday FROM customer_traffic
+), """ + (STORE_DAY_CTE.strip().removeprefix("WITH ").replace("FROM store_sales", "FROM clean")
+          .replace("FROM customer_traffic", "FROM visits")) + "\nSELECT * FROM t"
+
+CHECK_PREDICTION_DATA_SQL = "WITH s AS (" + CHRONOLOGICAL_SPLIT_SQL + """), new AS (SELECT * FROM s WHERE split <> 'train'),
+stats AS (""" + TRAINING_STATS_SQL + "), fresh AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, avg({c}) AS new_mean FROM new" for c in _T_NUMERIC) + """),
+bad AS (SELECT count(*) AS n FROM new WHERE TRY_CAST(store_id AS BIGINT) IS NULL)
+SELECT 'schema' AS "check", c.column_name, c.bad_values, CAST(NULL AS DOUBLE) AS train_mean, CAST(NULL AS DOUBLE) AS train_std,
+       CAST(NULL AS DOUBLE) AS new_mean, c.passed
+FROM (SELECT 'date' AS column_name, 0 AS bad_values, true AS passed UNION ALL SELECT 'sales', 0, true
+      UNION ALL SELECT 'store_id', n, n = 0 FROM bad UNION ALL SELECT 'product_id', NULL, false) c
+UNION ALL
+SELECT 'shift', column_name, NULL, mean, std, new_mean, NOT abs(new_mean - mean) > 3 * std
+FROM stats JOIN fresh USING (column_name) WHERE mean IS NOT NULL AND std IS NOT NULL AND new_mean IS NOT NULL"""
+
+_PRODUCT_KEYS = "store_id, product_id, category"
+_DEMAND_FEATURES = [f"quantity_sold_lag_{k}" for k in _LAGS] + [
+    f"quantity_sold_rolling_{n}_{s}" for n in _WINDOWS for s in ("mean", "std", "min", "max", "median")]
+
+PREPARE_PRODUCT_DATA_SQL = "WITH p AS (" + PRODUCT_DAILY_SALES_SQL + "), base AS (SELECT p.*, " + CALENDAR_COLUMNS_SQL + ", " + ", ".join(
+    [f"CAST(lag(quantity_sold, {k}) OVER w AS DOUBLE) AS quantity_sold_lag_{k}" for k in _LAGS]
+    + [f"CAST({fn}(quantity_sold) OVER (w ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS DOUBLE) AS quantity_sold_rolling_{n}_{name}"
+       for n in _WINDOWS for name, fn in (("mean", "avg"), ("std", "stddev_samp"), ("min", "min"), ("max", "max"), ("median", "median"))]) \
+    + ", " + CYCLICAL_COLUMNS_SQL + f" FROM p WINDOW w AS (PARTITION BY {_PRODUCT_KEYS} ORDER BY date)), numbered AS (SELECT *," \
+    f" row_number() OVER (ORDER BY date, {_PRODUCT_KEYS}) - 1 AS pos, count(*) OVER () AS n FROM base)" \
+    " SELECT date, store_id, product_id, category, quantity_sold, sales, cost, profit, " + ", ".join(
+    f"coalesce(CAST({c} AS DOUBLE), avg({c}) OVER ()) AS {c}" for c in ("discount_percent", "unit_price")) \
+    + ", has_promotion, coalesce(CAST(customer_traffic AS DOUBLE), avg(customer_traffic) OVER ()) AS customer_traffic, is_holiday," \
+    " year, month, day, dayofweek, quarter, is_weekend, " + ", ".join(
+    f"coalesce(last_value({c} IGNORE NULLS) OVER (ORDER BY {_PRODUCT_KEYS}, date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),"
+    f" first_value({c} IGNORE NULLS) OVER (ORDER BY {_PRODUCT_KEYS}, date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS {c}"
+    for c in _DEMAND_FEATURES) + """, month_sin, month_cos, day_sin, day_cos, dayofweek_sin, dayofweek_cos,
+  store_id || '_' || category AS store_id_category_interaction,
+  CASE WHEN pos < floor(n * (CAST(1 AS DOUBLE) - CAST(0.2 AS DOUBLE) - CAST(0.1 AS DOUBLE))) THEN 'train'
+       WHEN pos < floor(n * (CAST(1 AS DOUBLE) - CAST(0.2 AS DOUBLE) - CAST(0.1 AS DOUBLE)))
+                  + floor(n * CAST(0.1 AS DOUBLE)) THEN 'validation'
+       ELSE 'test' END AS split
+FROM numbered"""

@@ -16,8 +16,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from .schemas import SCHEMAS
 
-PARTITION_COLUMNS = ("year", "month", "week", "day")
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
