@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm.common import read_corpus_table, staged
+from shelfcast.llm.common import read_corpus_table
 from shelfcast.llm.exact_dedup import drop_copies
 from shelfcast.llm.mixing import repeat_to_weights
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.quality import keep_good
 from shelfcast.llm.simhash import drop_near_duplicates
+from shelfcast.session import staged
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

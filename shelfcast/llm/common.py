@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: reading, staging and cutting Arrow batches."""
+"""Helpers shared by the corpus operators: reading tables and cutting Arrow batches."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.session import scratch_path
-
 #: Text bytes that a Python worker takes at a time, so that its memory does not follow the batch size.
 SLICE_BYTES = 2 << 20
 
@@ -20,14 +18,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back: later steps reuse
-    it, and a lost executor costs no recomputation of what lies before it."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_bytes(text: Column) -> Column:
     """UTF-8 bytes of a text column; null becomes empty."""
     return F.coalesce(text, F.lit("")).cast("binary")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import staged
+from shelfcast.session import staged
+
 
 
 def _hang_on_minimum(links: DataFrame, nodes: DataFrame) -> DataFrame:

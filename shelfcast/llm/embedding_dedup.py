@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_corpus_table, staged
+from shelfcast.llm.common import read_corpus_table
 from shelfcast.llm.components import connected_components
+from shelfcast.session import staged
 
 #: Vectors in a tile, bins along the first axis from which tiles are made, components multiplied first.
 TILE = 2048

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_corpus_table, staged
+from shelfcast.llm.common import read_corpus_table
+from shelfcast.session import staged
 
 #: A chunk ends at the first sentence end after MIN_CHUNK characters, or after MAX_CHUNK characters.
 MIN_CHUNK, MAX_CHUNK = 512, 8192

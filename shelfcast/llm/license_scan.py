@@ -14,7 +14,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import staged
+from shelfcast.session import staged
+
 
 #: Short notices by SPDX identifier.
 NOTICES = {

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_corpus_table, staged
+from shelfcast.llm.common import read_corpus_table
+from shelfcast.session import staged
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5

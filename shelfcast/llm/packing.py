@@ -22,7 +22,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_corpus_table, staged, text_bytes, text_slices
+from shelfcast.llm.common import read_corpus_table, text_bytes, text_slices
+from shelfcast.session import staged
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1

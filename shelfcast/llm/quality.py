@@ -19,7 +19,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_corpus_table, staged, text_bytes, text_slices
+from shelfcast.llm.common import read_corpus_table, text_bytes, text_slices
+from shelfcast.session import staged
 
 #: Byte classes whose shares of a text count as statistics.
 CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b" \t", b"\n\r", b".,;:'\"-()",

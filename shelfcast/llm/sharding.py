@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_corpus_table, staged, text_bytes
+from shelfcast.llm.common import read_corpus_table, text_bytes
+from shelfcast.session import staged
 
 SHARDS = 8
 #: Rows of a shard that are numbered together.

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_corpus_table, staged, text_bytes, text_slices
+from shelfcast.llm.common import read_corpus_table, text_bytes, text_slices
 from shelfcast.llm.components import connected_components
+from shelfcast.session import staged
 
 SEED = 42
 POSITIONS = [t for half in (range(4), range(4, 8)) for t in combinations(half, 3)]
