@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -98,6 +99,18 @@ def test_licenses_are_found_and_inherited(spark):
                    5: ("GPL-3.0-only", None), 6: ("MIT", "a"), 7: ("Apache-2.0", "a/b")}
 
 
+def test_licence_texts_and_wrapped_headers_are_found(spark):
+    read = lambda name: (license_scan.TEXTS / f"{name}.txt").read_text("utf-8")
+    wrapped = lambda name, width: "\n".join(f" * {line}" for line in textwrap.wrap(read(name), width))
+    files = [("a/LICENSE", read("MIT").replace("<year> <copyright holders>", "2020 A. Writer")), ("a/x.py", "code"), ("b/COPYING", read("GPL-3.0-only")),
+             ("b/x.c", f"/* x.c\n * Copyright 2020\n{wrapped('headers/GPL-2.0-or-later', 50)}\n */\nint x;"), ("c/LICENSE.txt", read("BSD-3-Clause")), ("c/x.c", "int x;"),
+             ("d/x.js", wrapped("headers/Apache-2.0", 70)), ("d/README", "A tool. This project is licensed under\nthe MIT License. Have fun."), ("d/de.txt", "Released today.\nMit.\nMit uns.")]
+    got = license_scan.scan_licenses(spark.createDataFrame([(k, *f) for k, f in enumerate(files)], "doc_id long, path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {
+        "a/LICENSE": "MIT", "a/x.py": "MIT", "b/COPYING": "GPL-3.0-only", "b/x.c": "GPL-2.0-or-later", "c/LICENSE.txt": "BSD-3-Clause", "c/x.c": "BSD-3-Clause",
+        "d/x.js": "Apache-2.0", "d/README": "MIT", "d/de.txt": None}
+
+
 def test_url_rules_hold_at_fetch_time(spark):
     day = lambda d: dt.datetime(2024, 1, d)
     entries = [("bad.org", "block", day(3)), ("bad.org", "remove", day(9)), ("bad.org/ok/", "allow", day(5)), ("bad.org", "block", day(3)), (None, "block", day(1))]
