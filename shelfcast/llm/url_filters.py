@@ -27,13 +27,18 @@ def rule_intervals(entries: DataFrame) -> DataFrame:
             .where(F.col("action") != "remove"))
 
 
+#: Scheme, user, host and path. Crawled URLs hold spaces, "|", "{", underscores and letters of all
+#: scripts, which strict parsers reject. Browsers read a backslash as a slash.
+URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?[/\\]{2}(?:[^/\\?#]*@)?(\[[^\]/\\?#]*\]|[^/\\?#:]*)[^/\\?#]*([^?#]*)"
+
+
 def covering_rules(url: Column, depth: int) -> Column:
     """All rules that would cover a URL: its host and parent domains, and its host with up to
     ``depth`` leading path segments. Null without a host."""
-    host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"\.$", "")
+    host = F.nullif(F.regexp_replace(F.lower(F.trim(F.regexp_extract(url, URL, 1))), r"\.$", ""), F.lit(""))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    segments = F.filter(F.split(F.lower(F.coalesce(F.try_parse_url(url, F.lit("PATH")), F.lit(""))), "/", depth + 2), lambda s: s != "")
+    segments = F.filter(F.split(F.lower(F.translate(F.regexp_extract(url, URL, 2), "\\", "/")), "/", depth + 2), lambda s: s != "")
     paths = F.transform(F.sequence(F.lit(1), F.least(F.size(segments), F.lit(depth))),
                         lambda k: F.concat_ws("/", host, F.slice(segments, F.lit(1), k)))
     return F.when(host.isNotNull(), F.array_union(domains, F.when((F.size(segments) > 0) & F.lit(depth > 0), paths).otherwise(F.array().cast("array<string>"))))

@@ -119,3 +119,13 @@ def test_url_rules_hold_at_fetch_time(spark):
     captures = spark.createDataFrame([(i, u, day(d), "x") for i, u, d in urls], "page_id long, url string, fetched_at timestamp, rule string")
     got = url_filters.filter_urls(captures, spark.createDataFrame(entries, "rule string, action string, listed_at timestamp"))
     assert {r.page_id for r in got.collect() if r.blocked} == {2, 3, 5} and got.count() == 9
+
+
+def test_url_rules_cover_urls_that_strict_parsers_reject(spark):
+    day = dt.datetime(2024, 1, 1)
+    blocked = ["http://bad.org/a b", "http://bad.org/x|y", "http://bad.org/?q={1}", "http://my_site.bad.org/", "http://é.bad.org", "https://me:pw@bad.org:8080/x", "//BAD.org.#a",
+               "http://bücher.example/x", "http://part.org/no go/{x}"]
+    free = ["http://good.org/?u=http://bad.org/", "http://bad.org@good.org/", "http://part.org/no|go", "mailto:a@bad.org", "http:///bad.org", ""]
+    entries = spark.createDataFrame([(r, "block", day) for r in ("bad.org", "bücher.example", "part.org/no go")], "rule string, action string, listed_at timestamp")
+    captures = spark.createDataFrame([(k, u, day) for k, u in enumerate(blocked + free)], "page_id long, url string, fetched_at timestamp")
+    assert {r.url for r in url_filters.filter_urls(captures, entries).collect() if r.blocked} == set(blocked)
