@@ -7,12 +7,14 @@ bucket of their minimiser. There a sort brings equal windows together, exactly.
 
 Documents are dealt to blocks of bounded size. A block sends each distinct string once, with the
 least and greatest id that holds it: a passage found in many documents costs one entry a block.
-Buckets answer with the first document of every window that a block must drop, and blocks, cut
+The windows of buckets that a sample of blocks shows to be large are dealt on by a hash of the whole
+window, each distinct one once a block. Buckets answer with the first document of every window that a block must drop, and blocks, cut
 in the same way again, remove the words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain, compress
 
 import numpy as np
@@ -28,6 +30,9 @@ WINDOW_WORDS = 13
 RUN_WORDS = 4
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 2 << 20
+#: Text that one task takes from a bucket; larger buckets are split. One block in so many is measured.
+SPLIT_BYTES = 32 << 20
+MEASURED = 16
 NO_ID = np.iinfo(np.int64).max
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -138,6 +143,27 @@ def first_seen(strings: list[bytes], first: np.ndarray, last: np.ndarray, k: int
     return string, at[drop] - begin[string], seen[drop]
 
 
+def split_windows(strings: list[bytes], first: np.ndarray, last: np.ndarray, k: int, parts: int) -> Iterator[tuple]:
+    """Deal the distinct windows of some strings to parts by their hash. Yields for each part: its
+    number, the windows, the least and greatest id of their holders, and rows of places: the
+    window, the string and the word it starts at."""
+    seen: list[dict[bytes, int]] = [{} for _ in range(parts)]
+    places: list[list[tuple[int, int, int]]] = [[] for _ in range(parts)]
+    for i, string in enumerate(strings):
+        words = string.split(b" ")
+        for at in range(len(words) - k + 1):
+            window = b" ".join(words[at:at + k])
+            part = xxhash.xxh64_intdigest(window) % parts
+            places[part].append((seen[part].setdefault(window, len(seen[part])), i, at))
+    for part, windows in enumerate(seen):
+        if windows:
+            place = np.array(places[part], np.int64).T
+            low, high = np.full(len(windows), NO_ID), np.full(len(windows), np.iinfo(np.int64).min)
+            np.minimum.at(low, place[0], first[place[1]])
+            np.maximum.at(high, place[0], last[place[1]])
+            yield part, list(windows), low, high, place
+
+
 def drop_repeated_passages(docs: DataFrame, k: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove each word covered by a window of ``k`` words that also starts in a document with a
     smaller id. Windows are judged on the input, not on what is left of it.
@@ -155,16 +181,38 @@ def drop_repeated_passages(docs: DataFrame, k: int = WINDOW_WORDS, id_col: str =
     dealt = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(F.col(text_col)).alias("text"),
                         F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"))
 
+    def measure(table: pa.Table) -> pa.Table:
+        block = Block(table, k, buckets)
+        size = np.bincount(block.bucket, np.fromiter(map(len, block.strings), np.int64, len(block.strings)), buckets).astype(np.int64)
+        there = np.flatnonzero(size)
+        return pa.table({"bucket": there, "size": size[there]})
+
+    step = max(1, min(MEASURED, blocks // MEASURED))
+    large = {} if total <= SPLIT_BYTES else {r.bucket: 1 + r.size * step * 4 // SPLIT_BYTES for r in (  # windows overlap: they take more room than strings
+        dealt.where(F.col("block") % step == 0).groupBy("block").applyInArrow(measure, "bucket long, size long")
+        .groupBy("bucket").agg(F.sum("size").alias("size")).where(F.col("size") * step > SPLIT_BYTES).collect())}
+
     def send(table: pa.Table) -> pa.Table:
         block = Block(table, k, buckets)
         order, there, begins = block.by_bucket()
         first, last = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
         first[block.string[::-1]], last[block.string] = block.ids[block.doc[::-1]], block.ids[block.doc]
-        parts = [order[a:b] for a, b in zip(begins[:-1], begins[1:])]
-        return pa.table({"bucket": there, "block": np.full(len(there), table["block"][0].as_py()),
-                         "strings": pa.array([_pack(b"\n".join([block.strings[i] for i in p])) for p in parts], pa.binary()),
-                         "first": pa.array([_pack(first[p].tobytes()) for p in parts], pa.binary()),
-                         "last": pa.array([_pack(last[p].tobytes()) for p in parts], pa.binary())})
+        rows = []
+        for bucket, a, b in zip(there.tolist(), begins[:-1], begins[1:]):
+            part = order[a:b]
+            strings = [block.strings[i] for i in part]
+            split = split_windows(strings, first[part], last[part], k, large[bucket]) if bucket in large else [(0, strings, first[part], last[part], None)]
+            rows += [(bucket, p, table["block"][0].as_py(), _pack(b"\n".join(s)), _pack(low.tobytes()), _pack(high.tobytes()), None if at is None else _pack(at.tobytes()))
+                     for p, s, low, high, at in split]
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, [pa.int64()] * 3 + [pa.binary()] * 4)],
+                                    ["bucket", "part", "block", "strings", "first", "last", "places"])
+
+    def placed(places: np.ndarray, window: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Drops of single windows, as drops of the strings that they were cut from."""
+        by = np.full(places[0].max() + 1, NO_ID)
+        by[window] = seen
+        hit = by[places[0]] != NO_ID
+        return places[1][hit], places[2][hit], by[places[0][hit]]
 
     def answer(table: pa.Table) -> pa.Table:
         lists = [_unpack(s).split(b"\n") for s in table["strings"].to_pylist()]
@@ -173,6 +221,8 @@ def drop_repeated_passages(docs: DataFrame, k: int = WINDOW_WORDS, id_col: str =
         begins = np.cumsum([0, *map(len, lists)])
         cuts = np.searchsorted(string, begins)
         rows = [(r, string[a:b] - begins[r], offset[a:b], seen[a:b]) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        rows = [(r, *drops) if (places := table["places"][r].as_py()) is None else (r, *placed(_unpack(places, np.int64).reshape(3, -1), drops[0], drops[2]))
+                for r, *drops in rows]
         return pa.table({"block": table["block"].take(pa.array([r[0] for r in rows], pa.int64())),
                          "bucket": table["bucket"].take(pa.array([r[0] for r in rows], pa.int64())),
                          "drops": pa.array([_pack(np.concatenate(r[1:]).tobytes()) for r in rows], pa.binary())})
@@ -200,8 +250,8 @@ def drop_repeated_passages(docs: DataFrame, k: int = WINDOW_WORDS, id_col: str =
         return pa.table({"doc_id": table["doc_id"].take(pa.array(block.row)), "n_words": block.n_words,
                          "n_removed": block.n_words - np.array([m.sum() for m in masks], np.int64), "text": pa.array(texts, pa.binary())})
 
-    sent = dealt.groupBy("block").applyInArrow(send, "bucket long, block long, strings binary, first binary, last binary")
-    answers = sent.groupBy("bucket").applyInArrow(answer, "block long, bucket long, drops binary")
+    sent = dealt.groupBy("block").applyInArrow(send, "bucket long, part long, block long, strings binary, first binary, last binary, places binary")
+    answers = sent.groupBy("bucket", "part").applyInArrow(answer, "block long, bucket long, drops binary")
     cleaned = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         clean, "doc_id long, n_words long, n_removed long, text binary")
     return cleaned.withColumn("text", F.col("text").cast("string"))

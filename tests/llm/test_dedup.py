@@ -100,6 +100,24 @@ def test_repeated_passages(spark, monkeypatch):
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
 
 
+def test_large_buckets_are_split(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 1 << 14)
+    rng = random.Random(8)
+    text = lambda n: " ".join(str(rng.randint(0, 10 ** 6)) for _ in range(n))
+    line, passage = text(12), text(15)
+    rows = [(k, f"{text(9)} {line} {text(9)} {passage if k % 3 else ''} {text(5)}") for k in range(400)] + [(None, passage), (7, passage)]
+    drop = lambda: sorted(map(tuple, substring_dedup.drop_repeated_passages(frame(spark, rows)).collect()), key=str)
+    whole, dealt = drop(), []
+    monkeypatch.setattr(substring_dedup, "SPLIT_BYTES", 1 << 12)
+    assert drop() == whole and sum(r[2] for r in whole) == 15 * 267
+    strings = [f"{k} {line} {k}".encode() for k in range(400)] * 2
+    ids = np.arange(800)
+    for _, windows, low, high, places in substring_dedup.split_windows(strings, ids, ids, 13, 8):
+        assert len(windows) < 200 and (high - low == 400).all() and places.shape[1] == 2 * len(windows)
+        dealt += windows
+    assert len(dealt) == len(set(dealt)) == 800
+
+
 def test_window_hash_clashes_are_told_apart(monkeypatch):
     monkeypatch.setattr(substring_dedup, "_mixed", lambda x: x * np.uint64(0))
     strings = [b" ".join(b"%d" % (k + j) for k in range(14)) for j in (0, 1, 50)]
