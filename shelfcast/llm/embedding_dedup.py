@@ -10,6 +10,7 @@ multiplied out. Equal vectors are merged beforehand and count by their number.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -102,20 +103,22 @@ def similar_vectors(rows: DataFrame, least: float = 0.95, id_col: str = "vec_id"
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly),
     ``component_id`` (smallest id that links reach, itself included) and ``kept`` (it is its own
-    id). Null and zero vectors, those with null or non-finite components and those of another
-    length than most link with nothing. Repeated rows link with each other. An empty table gives
-    an empty result; further columns are ignored.
+    id). Vectors link with those of their own length. Null and zero vectors and those with null or
+    non-finite components link with nothing. Repeated rows link with each other. An empty table
+    gives an empty result; further columns are ignored.
     """
     source = rows.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     valid = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    usual = source.where(valid).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    valid = valid & (F.size("vector") == (usual.n if usual else -1))
     alone = source.where(~valid).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if usual is None:
-        return alone
-    distinct = staged(source.where(valid).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")), "vectors")
-    axes, reach = principal_axes(distinct, usual.n), np.sqrt(max(0.0, 2 - 2 * least)) + 1e-9
+    lengths = sorted(r.n for r in source.where(valid).select(F.size("vector").alias("n")).distinct().collect())
+    return reduce(DataFrame.unionByName, [links_of_length(source.where(valid & (F.size("vector") == n)), n, least, tile) for n in lengths] + [alone])
+
+
+def links_of_length(source: DataFrame, length: int, least: float, tile: int) -> DataFrame:
+    """Link valid vectors ``(vec_id, vector)`` of one length."""
+    distinct = staged(source.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")), "vectors")
+    axes, reach = principal_axes(distinct, length), np.sqrt(max(0.0, 2 - 2 * least)) + 1e-9
 
     def bins(first: np.ndarray) -> np.ndarray:
         return np.clip((first + 1) / 2 * BINS, 0, BINS - 1).astype(np.int64)
@@ -160,8 +163,8 @@ def similar_vectors(rows: DataFrame, least: float = 0.95, id_col: str = "vec_id"
     found = (distinct.join(links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n")), "node", "left")
              .join(connected_components(links), "node", "left")
              .select(F.col("vector"), (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id")))
-    joined = source.where(valid).join(found, "vector").select("vec_id", "n_links", "component_id")
-    return joined.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))).unionByName(alone)
+    joined = source.join(found, "vector").select("vec_id", "n_links", "component_id")
+    return joined.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,6 +139,12 @@ def test_similar_vectors(spark):
     assert sorted(map(tuple, embedding_dedup.similar_vectors(df, tile=40).collect())) == sorted(expected)
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    vectors = [[1.0, 0.0, 0.0]] * 3 + [[0.0, 1.0]] * 2 + [[0.01, 1.0], [1.0, 0.0]]
+    got = embedding_dedup.similar_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got)) == [(0, 2, 0, True), (1, 2, 0, False), (2, 2, 0, False), (3, 2, 3, True), (4, 2, 3, False), (5, 2, 3, False), (6, 0, 6, True)]
+
+
 def test_dropping_loses_no_text_of_rows_that_share_an_id(spark):
     rows = [(1, "a b c d"), (2, "a  b c d"), (3, "a b c d"), (3, "only here and nowhere else"), (None, "a b c d")]
     for drop in (exact_dedup.drop_copies, simhash.drop_near_duplicates):
