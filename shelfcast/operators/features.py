@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType
 
 from ..config import FeatureSettings
 from ..functions import calendar
-from ..session import shared_dir
+from ..session import staged
 from . import ordering
 from .series import (SeriesSpec, add_differences, add_ewm, add_ratios, add_trend,
                      difference_columns, lag_columns, ratio_columns, rolling_columns)
@@ -58,7 +58,7 @@ def fill_forward_backward(df: DataFrame, order: Sequence[str],
     if columns is None:
         columns = [f.name for f in df.schema.fields
                    if isinstance(f.dataType, NumericType) and is_fill_column(f.name)]
-    return ordering.fill_across_blocks(df, order, columns)
+    return ordering.fill_in_order(df, order, columns)
 
 
 def impute_means(df: DataFrame, columns: Sequence[str] | None = None,
@@ -98,6 +98,7 @@ def all_features(store_days: DataFrame, spec: SeriesSpec = STORE_SERIES,
     Lag and rolling gaps are filled forward then backward in whole-table series-then-date
     order; every other numeric gap (the target included) takes the column mean.
     """
+    store_days = staged(store_days, "store-days")  # read for the features and again for the means
     window = spec.window()
     features = add_date_features(store_days, spec.date,
                                  list(settings.date_features) + (["is_holiday"] if settings.include_holiday else []))
@@ -109,9 +110,7 @@ def all_features(store_days: DataFrame, spec: SeriesSpec = STORE_SERIES,
         features = add_interactions(features, categorical_cols)
     if include_advanced:
         features = advanced_features(features, spec, settings)
-    # Filling reads its input twice; from the checkpoint, the windows above run once.
-    shared_dir(store_days.sparkSession)
-    features = fill_forward_backward(features.checkpoint(), spec.order)
+    features = fill_forward_backward(features, spec.order)
     own = [f.name for f in store_days.schema.fields
            if isinstance(f.dataType, NumericType) and f.name not in (spec.date, *spec.group_cols)]
     return impute_means(features, own, only_nullable=True, stats_source=store_days)

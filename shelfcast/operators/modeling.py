@@ -26,8 +26,8 @@ def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
 def chronological_split(df: DataFrame, order: Sequence[str] = SPLIT_ORDER,
                         settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Add ``split``: the first floor(N*(1-test-val)) rows in ``order`` are 'train', the
-    next floor(N*val) 'validation', the rest 'test'. Positions come from per-day
-    numbering plus day offsets, never from a single-partition window."""
+    next floor(N*val) 'validation', the rest 'test'. Positions come from
+    ranges of the order, so no task holds a whole day of a large table."""
     train_share = 1 - settings.test_size - settings.validation_size
     numbered = ordering.with_positions(df, order)
     n = F.col(ordering.TOTAL_ROWS).cast("double")
@@ -56,10 +56,11 @@ def time_series_folds(df: DataFrame, order: Sequence[str] = SPLIT_ORDER, folds:
 
 def label_codes(df: DataFrame, column: str) -> DataFrame:
     """Codes of one string column: its distinct texts (null written 'nan') sorted by
-    code point get 0, 1, 2 ... The distinct texts form a dimension-sized table."""
+    code point get 0, 1, 2 ... They are numbered in ranges of their order, so a column of ids
+    with as many texts as rows is coded as well as one with a few categories."""
     text = F.coalesce(F.col(column).cast("string"), F.lit("nan"))
-    distinct = df.select(text.alias("_text")).distinct()
-    return distinct.withColumn("_code", (F.row_number().over(Window.orderBy("_text")) - 1).cast("int"))
+    numbered = ordering.with_positions(df.select(text.alias("_text")).distinct(), ["_text"])
+    return numbered.select("_text", F.col(ordering.POSITION).cast("int").alias("_code"))
 
 
 def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:

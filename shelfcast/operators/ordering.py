@@ -4,17 +4,16 @@ Several features are defined over the order of the *whole* table (store, then da
 rather than one series at a time, and the chronological split counts rows over the whole
 table. A window without ``partitionBy`` would move every row into one task. Instead:
 
-* ``with_positions`` numbers rows inside blocks (the first order column, e.g. a store or
-  a day: a block of the store-day table is bounded by the calendar or by the store count)
-  and adds each block's offset, computed from a one-row-per-block summary.
-* ``fill_across_blocks`` fills nulls forward inside each block with a partitioned window
-  and carries the last value of earlier blocks in from the same kind of summary.
-* ``trailing_window`` cuts the numbered table into fixed-size buckets and copies the last
-  ``lookback`` rows of each bucket into the next one, so a frame of up to ``lookback``
-  earlier rows is exact inside every bucket.
-
-Only the per-block and per-bucket summaries (a few rows per store, day or million rows)
-are ever ordered globally.
+* ``with_positions`` cuts the table into ranges of its order, numbers the rows of each
+  range where they lie and adds the number of rows in earlier ranges. Rows that tie in
+  every order column can fall into different ranges, so a day or a store that holds most
+  of the table is cut like any other.
+* ``fill_in_order`` fills nulls forward inside fixed-size buckets of positions and carries
+  the last value of earlier buckets in from a one-row-per-bucket summary.
+* ``trailing_window`` copies the last ``lookback`` rows of each bucket into the next one,
+  so a frame of up to ``lookback`` earlier rows is exact inside every bucket.
+
+Only the summaries, one row per range or bucket, are ever ordered globally.
 """
 
 from __future__ import annotations
@@ -24,74 +23,73 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import staged
+
 POSITION = "_pos"
 TOTAL_ROWS = "_total_rows"
 BUCKET = "_bucket"
 DEFAULT_BUCKET_ROWS = 1 << 20
+FILL_BUCKET_ROWS = 1 << 17
 
 
 def _sort_keys(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
-def with_positions(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_pos`` (0-based row position in ``order``) and ``_total_rows``.
+def in_ranges(df: DataFrame, order: Sequence[str], range_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Sort ``df`` into ranges of about ``range_rows`` rows, however many of them share their
+    order columns, and add ``_place``: the number of the range above 33 bits, and the row's place
+    in it below.
 
-    ``order`` must identify rows uniquely for positions to be deterministic. Blocks
-    are the values of ``order[0]``; each block is numbered by one partitioned window.
+    The table is written to the shared checkpoint folder before and after it is ordered, so
+    ``df`` is computed once and a repeated task sees the same rows.
     """
-    block, rest = order[0], list(order[1:])
-    inner = Window.partitionBy(block).orderBy(*_sort_keys(rest)) if rest \
-        else Window.partitionBy(block).orderBy(F.lit(0))
-    numbered = df.withColumn("_in_block", F.row_number().over(inner) - 1)
-    sizes = df.groupBy(F.col(block).alias("_block")).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per block; ordering this small table globally is cheap.
-    running = Window.orderBy(F.col("_block").asc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_block",
-        F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"),
-        F.sum("_rows").over(Window.partitionBy()).alias(TOTAL_ROWS))
-    return (numbered
-            .join(offsets, numbered[block].eqNullSafe(offsets["_block"]), "left")
-            .withColumn(POSITION, (F.col("_offset") + F.col("_in_block")).cast("bigint"))
-            .drop("_block", "_offset", "_in_block"))
-
-
-def fill_across_blocks(df: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    rows = staged(df.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    keys = [*_sort_keys(order), F.col("_row")]
+    ranges = max(1, -(-rows.count() // range_rows))
+    ordered = rows.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys).drop("_row")
+    return staged(ordered.withColumn("_place", F.monotonically_increasing_id()), "ordered")
+
+
+def with_positions(df: DataFrame, order: Sequence[str], range_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Add ``_pos`` (0-based row position in ``order``) and ``_total_rows``. ``order`` must
+    identify rows uniquely for positions to be the same in every run."""
+    placed, number = in_ranges(df, order, range_rows), F.shiftright("_place", 33)
+    sizes = placed.groupBy(number.alias("_range")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+                           F.sum("_rows").over(Window.partitionBy()).alias(TOTAL_ROWS))
+    # One row for every ``range_rows`` rows: small enough to broadcast.
+    return (placed.join(F.broadcast(offsets), number == F.col("_range"))
+            .withColumn(POSITION, F.col("_offset") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)))
+            .select(*df.columns, POSITION, TOTAL_ROWS))
+
+
+def fill_in_order(df: DataFrame, order: Sequence[str], columns: Sequence[str],
+                  bucket_rows: int = FILL_BUCKET_ROWS) -> DataFrame:
     """Fill nulls of ``columns`` with the last earlier non-null value in ``order``,
     else with the first later one; an all-null column stays null.
 
-    Inside a block (``order[0]``) a running ``last(ignorenulls)`` does the forward fill.
-    Each block's first and last non-null values form a one-row-per-block summary whose
-    own running window gives the value carried into the block from earlier blocks, and
+    Inside a bucket of positions a running ``last(ignorenulls)`` does the forward fill.
+    Each bucket's first and last non-null values form a one-row-per-bucket summary whose
+    own running window gives the value carried into the bucket from earlier ones, and
     the first value of the whole table, which is the only one a backward fill can need.
     """
-    block, rest = order[0], list(order[1:])
     if not columns:
         return df
-    inner = Window.partitionBy(block).orderBy(*_sort_keys(rest)) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    # Order inside a block, as a sortable struct, to pick first and last non-null values.
-    rank = F.struct(*[F.col(c) for c in rest]) if rest else F.lit(0)
-    summary = df.groupBy(F.col(block).alias("_block")).agg(*[
-        agg for c in columns for agg in (
-            F.min_by(c, F.when(F.col(c).isNotNull(), rank)).alias(f"_first_{c}"),
-            F.max_by(c, F.when(F.col(c).isNotNull(), rank)).alias(f"_last_{c}"))])
-    before = Window.orderBy(F.col("_block").asc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.orderBy(F.col("_block").asc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = summary.select("_block", *[
-        expr for c in columns for expr in (
-            F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}"),
-            F.first(f"_first_{c}", ignorenulls=True).over(whole).alias(f"_lead_{c}"))])
-    filled = df.withColumns({
-        c: F.last(c, ignorenulls=True).over(inner) for c in columns})
-    joined = filled.join(carries, filled[block].eqNullSafe(carries["_block"]), "left")
-    return joined.withColumns({
-        c: F.coalesce(F.col(c), F.col(f"_carry_{c}"), F.col(f"_lead_{c}")) for c in columns
-    }).select(*df.columns)
+    numbered = with_positions(df, order).withColumn(BUCKET, F.floor(F.col(POSITION) / bucket_rows))
+    summary = numbered.groupBy(BUCKET).agg(*[
+        pick(c, F.when(F.col(c).isNotNull(), F.col(POSITION))).alias(f"{name}_{c}")
+        for c in columns for pick, name in ((F.min_by, "_first"), (F.max_by, "_last"))])
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carries = summary.select(BUCKET, *[
+        F.coalesce(F.last(f"_last_{c}", ignorenulls=True).over(before),
+                   F.first(f"_first_{c}", ignorenulls=True).over(whole)).alias(f"_carry_{c}") for c in columns])
+    inner = Window.partitionBy(BUCKET).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    filled = numbered.withColumns({c: F.last(c, ignorenulls=True).over(inner) for c in columns})
+    return (filled.join(F.broadcast(carries), BUCKET)
+            .withColumns({c: F.coalesce(c, f"_carry_{c}") for c in columns}).select(*df.columns))
 
 
 def trailing_window(df: DataFrame, order: Sequence[str], lookback: int,

@@ -50,15 +50,25 @@ class SeriesSpec:
         raise ValueError("ungrouped series need the whole-table helpers in `ordering`")
 
 
+def frame_median(value: Column, frame: Window) -> Column:
+    """Exact median of a frame's non-null values, read from them in sorted order. Sorting a short
+    array of doubles for each row costs far less than a percentile aggregate."""
+    ordered = F.sort_array(F.collect_list(value).over(frame))
+    # One element's transform names the array, so that the frame is collected once.
+    middle = F.transform(F.array(ordered), lambda v: (
+        F.get(v, F.floor((F.size(v) - 1) / 2).cast("int")) + F.get(v, F.floor(F.size(v) / 2).cast("int"))) / 2)
+    return F.get(middle, F.lit(0))
+
+
 ROLLING_FUNCTIONS = {
-    "mean": lambda c: F.avg(c),
-    "std": lambda c: F.stddev_samp(c),
-    "var": lambda c: F.var_samp(c),
-    "min": lambda c: F.min(c),
-    "max": lambda c: F.max(c),
-    "median": lambda c: F.percentile(c, F.lit(0.5)),
-    "sum": lambda c: F.sum(c),
-    "count": lambda c: F.count(c),
+    "mean": lambda c, frame: F.avg(c).over(frame),
+    "std": lambda c, frame: F.stddev_samp(c).over(frame),
+    "var": lambda c, frame: F.var_samp(c).over(frame),
+    "min": lambda c, frame: F.min(c).over(frame),
+    "max": lambda c, frame: F.max(c).over(frame),
+    "median": frame_median,
+    "sum": lambda c, frame: F.sum(c).over(frame),
+    "count": lambda c, frame: F.count(c).over(frame),
 }
 
 
@@ -78,7 +88,7 @@ def rolling_columns(spec: SeriesSpec, window: Window, sizes: Sequence[int],
     for n in sizes:
         frame = window.rowsBetween(-(n - 1), 0)
         for name in functions:
-            out[f"{t}_rolling_{n}_{name}"] = ROLLING_FUNCTIONS[name](value).over(frame).cast("double")
+            out[f"{t}_rolling_{n}_{name}"] = ROLLING_FUNCTIONS[name](value, frame).cast("double")
     return out
 
 

@@ -3,11 +3,13 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import ordering, series
 from shelfcast.operators.features import STORE_SERIES, fill_forward_backward
+from shelfcast.operators.modeling import label_codes
 
 D = dt.date
 
@@ -96,6 +98,44 @@ def test_positions_are_exact(spark):
     assert {r["_total_rows"] for r in got} == {len(rows)}
 
 
+@pytest.mark.parametrize("range_rows", [7, 50, 1000])
+def test_rows_of_one_day_are_numbered_in_many_ranges(spark, range_rows):
+    rng = np.random.default_rng(3)
+    stores = [None, *map(int, rng.permutation(199))]
+    df = spark.createDataFrame([(D(2023, 5, 1), s, 1.0) for s in stores], "date date, store_id int, sales double")
+    got = ordering.with_positions(df, ["date", "store_id"], range_rows=range_rows)
+    assert {r.store_id: r._pos for r in got.collect()} == {s: s for s in range(199)} | {None: 199}
+    assert sorted(r._pos for r in ordering.with_positions(df, ["date"], range_rows=range_rows).collect()) == list(range(200))
+    ranges = ordering.in_ranges(df, ["date"], range_rows).groupBy(F.shiftright("_place", 33)).count()
+    assert ranges.agg(F.max("count")).first()[0] <= 3 * range_rows
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 4, 25, 1000])
+def test_fill_does_not_depend_on_buckets(spark, bucket_rows):
+    rng = np.random.default_rng(11)
+    values = [None if rng.random() < 0.6 else float(k) for k in range(60)]
+    values[:3] = [None] * 3
+    rows = [("only", D(2023, 1, 1) + dt.timedelta(days=k), v, None) for k, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "store_id string, date date, a double, b double")
+    got = ordering.fill_in_order(df, ["store_id", "date"], ["a", "b"], bucket_rows=bucket_rows).orderBy("date").collect()
+    expect = pd.Series(values, dtype=float).ffill().bfill().tolist()
+    assert [r.a for r in got] == expect and {r.b for r in got} == {None}
+
+
+@pytest.mark.parametrize("n", [1, 2, 5])
+def test_rolling_median_skips_nulls(spark, n):
+    values = [None, 4.0, 1.0, None, 9.0, 2.0, None, None, None, 7.0]
+    df = store_days(spark, [("A", D(2023, 1, 1) + dt.timedelta(days=k), v) for k, v in enumerate(values)])
+    got = series.add_rolling(df, STORE_SERIES, (n,), ("median",)).orderBy("date").collect()
+    expect = pd.Series(values, dtype=float).rolling(n, min_periods=1).median()
+    assert [r[f"sales_rolling_{n}_median"] for r in got] == [None if np.isnan(x) else x for x in expect]
+
+
+def test_label_codes_follow_code_points(spark):
+    df = spark.createDataFrame([(x,) for x in ["b", "é", None, "a", "Z", "b", ""]], "c string")
+    assert {r._text: r._code for r in label_codes(df, "c").collect()} == {x: k for k, x in enumerate(["", "Z", "a", "b", "nan", "é"])}
+
+
 def test_leak_free_features_ignore_current_and_later_targets(spark):
     base = [("A", D(2021, 1, d), float(d * 3 % 7)) for d in range(1, 12)]
     changed = [(s, d, v + 100.0 if d >= D(2021, 1, 6) else v) for s, d, v in base]
