@@ -104,12 +104,13 @@ def similar_vectors(rows: DataFrame, least: float = 0.95, id_col: str = "vec_id"
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly),
     ``component_id`` (smallest id that links reach, itself included) and ``kept`` (it is its own
     id). Vectors link with those of their own length. Null and zero vectors and those with null or
-    non-finite components link with nothing. Repeated rows link with each other. An empty table
+    non-finite components link with nothing, nor do rows without an id. Repeated rows link with
+    each other; different vectors under one id count as one. An empty table
     gives an empty result; further columns are ignored.
     """
     source = rows.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    valid = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    valid = F.coalesce(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     alone = source.where(~valid).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     lengths = sorted(r.n for r in source.where(valid).select(F.size("vector").alias("n")).distinct().collect())
     return reduce(DataFrame.unionByName, [links_of_length(source.where(valid & (F.size("vector") == n)), n, least, tile) for n in lengths] + [alone])

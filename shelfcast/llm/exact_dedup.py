@@ -64,11 +64,15 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that ``find_copies`` drops. Rows that share an id stay
-    together when one of them does, so no text is lost with them; rows without an id always stay."""
-    dropped = (find_copies(docs, id_col, text_col).groupBy(F.col("doc_id").alias("_dropped_id"))
-               .agg(F.bool_or("kept").alias("_kept")).where("not _kept"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
+    """The rows of ``docs`` without those that ``find_copies`` drops. Of rows that repeat both id
+    and text one stays. Rows that share an id with different texts stay together when one of them
+    does, so no text is lost with them; rows without an id always stay."""
+    ids = staged(find_copies(docs, id_col, text_col).groupBy(F.col("doc_id").alias("_id"))
+                 .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("_id is not null and (n > 1 or not kept)"), "copied-ids")
+    same = docs[id_col] == ids["_id"]
+    repeated = ids.where("kept")
+    stay = docs.join(ids, same, "left_anti")
+    return stay if repeated.isEmpty() else stay.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

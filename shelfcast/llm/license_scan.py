@@ -46,6 +46,8 @@ NAMES = {
 }
 NOTICES = [(name, f"{start} {called}") for name, names in NAMES.items() for called in names
            for start in ("Licensed under the", "Released under the", "This project is licensed under the")]
+#: The line that names a licence by its identifier, also where later versions are allowed.
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in [*NAMES, *(n.replace("-only", "-or-later") for n in NAMES if n.endswith("-only"))]]
 LEAST_COSINE = 0.75
 #: Words of a licence that is short enough to stand in source files.
 SHORT = 300
@@ -57,6 +59,9 @@ START = r"[\r\n]+|(?<=[.!?:;])\s+|\s+(?=(?i:licensed|released)\s)"
 #: Texts without any of these hold no notice.
 MARK = r"(?i)licen[cs]|released|permission|redistribut|warrant"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-][^/]*)?$"
+#: What a licence file without a known licence says; notice files may be mere credits.
+UNKNOWN = "unknown"
+TERMS_FILE = r"(?i)(^|/)(licen[cs]e|copying)([.-][^/]*)?$"
 
 
 def known_texts() -> tuple[list[tuple[str, str]], list[tuple[str, str]]]:
@@ -184,14 +189,18 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None, least
     and ``found_in``: the file itself, or the directory whose licence file it inherits from ("" is
     the top). All are null for a file without either. If a licence file as a whole is a known
     licence, that counts, otherwise the nearest of the notices, headers and short licences in a
-    file, of equally near ones the last by name. ``notices`` replaces the one-line notices. Null
+    file, of equally near ones the last by name. A licence file that resembles none, an empty one
+    too, is "unknown" without a cosine, and so are the files below that would inherit from it:
+    what lies further up doesn't hold for them. ``notices`` replaces the one-line notices. Null
     texts hold no notice, null paths inherit nothing. An empty table gives an empty result;
     further columns are ignored.
     """
     path = F.col(path_col)
     folder = F.when(path.isNotNull(), F.regexp_extract(path, r"^(.*)/[^/]*$", 1))
     rows = files.select(F.col(id_col).alias("doc_id"), path.alias("path"), folder.alias("folder"), F.col(text_col).alias("text"))
-    own = staged(with_best_notice(rows, list(notices.items()) if notices else NOTICES, least), "notices")
+    judged = with_best_notice(rows, list(notices.items()) if notices else NOTICES, least)
+    unknown = F.struct(F.lit(None).cast("double").alias("cosine"), F.lit(UNKNOWN).alias("license"))
+    own = staged(judged.withColumn("own", F.coalesce("own", F.when(F.col("path").rlike(TERMS_FILE), unknown))), "notices")
     licensed = (own.where(F.col("own").isNotNull() & is_licence_file(F.col("path")))
                 .groupBy(F.col("folder").alias("above")).agg(F.max("own").alias("theirs")))
     parts = F.split("folder", "/")

@@ -76,6 +76,8 @@ def balance(counts: DataFrame, targets: DataFrame, cap: int = CAP) -> DataFrame:
                        .drop("got", "slope"), "tilts")
         if state.where("far").isEmpty():
             break
+    else:
+        raise ValueError("a source did not reach its target of words")
     return state.drop("far")
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import re
-import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -17,6 +16,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,11 @@ END_OF_TEXT = 1
 GROUP_PIECES = 50_000
 #: Word parts whose token ids a worker remembers.
 REMEMBERED_PARTS = 800_000
+#: Copies of a piece, as mixing makes them, that never share a sequence.
+SEPARATE_COPIES = 8
+#: Texts that the rules below split: basic and extended Latin letters and general punctuation.
+#: Others go to the tokenizer itself, and so do those that may hold special tokens.
+ORDINARY = re.compile("[\x00-\x7f\xa0-\u012f\u0131-\u017f\u2010-\u2027\u2030-\u205e]*")
 #: How the vocabulary splits lower-case text, and the same for ASCII alone.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
@@ -68,24 +73,25 @@ class PartTokenizer(dict):
         return self._learn(part, [t.id for t in self.encode_part(part.encode().decode("latin-1").translate(BYTE_LETTERS))])
 
     def _parts(self, text: str) -> list[str]:
-        if "<|" in text:  # may hold special tokens, which only the tokenizer itself finds
-            self._learn(text, self.tokenizer.encode(text, add_special_tokens=False).ids)
-            return [text]
         if text.isascii():
             return ASCII_PARTS.findall(text.lower())
-        return PARTS.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())  # sigma alike at word ends
+        return PARTS.findall(text.lower())
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self) > REMEMBERED_PARTS:
             self.clear()
             self.starts, self.lengths, self.ids = array("q"), array("q"), array("I")
-        split = [self._parts(t.decode("utf-8", "replace")) for t in texts]
+        whole = [t.decode("utf-8", "replace") for t in texts]
+        others = [k for k, t in enumerate(whole) if "<|" in t or not (t.isascii() or ORDINARY.fullmatch(t))]
+        known = {k: np.array(self.tokenizer.encode(whole[k], add_special_tokens=False).ids, np.uint32) for k in others}
+        split = [[] if k in known else self._parts(t) for k, t in enumerate(whole)]
         n_parts = np.array([len(s) for s in split])
         codes = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64, n_parts.sum())
         lengths = np.frombuffer(self.lengths, np.int64)[codes] if len(codes) else codes
         ends = np.cumsum(lengths)
         at = np.arange(lengths.sum()) + np.repeat(np.array(self.starts, np.int64)[codes] - ends + lengths, lengths)
-        return np.split(np.array(self.ids, np.uint32)[at], np.concatenate(([0], ends))[np.cumsum(n_parts)][:-1])
+        found = np.split(np.array(self.ids, np.uint32)[at], np.concatenate(([0], ends))[np.cumsum(n_parts)][:-1])
+        return [known.get(k, ids) for k, ids in enumerate(found)]
 
 
 @lru_cache(maxsize=1)
@@ -157,14 +163,20 @@ def best_two_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
 
 
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a table of pieces with a ``length``."""
+    """Add ``sequence_id`` and ``offset`` to a table of pieces with a ``length``. Copies of a
+    piece go to different sequences, up to ``SEPARATE_COPIES`` of them, so that a model doesn't
+    see the same text twice in one context."""
     pieces = staged(pieces, "pieces")
     groups = max(1, -(-pieces.count() // group_pieces))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
 
     def run(table: pa.Table) -> pa.Table:
         lengths = table["length"].to_numpy()
-        bins = best_two_fit(lengths, sequence_tokens)
+        copy = table.select(["doc_id", "piece", "ids_crc32"]).to_pandas().groupby(["doc_id", "piece", "ids_crc32"], dropna=False).cumcount()
+        bins = []
+        for _, rows in pd.RangeIndex(len(lengths)).to_series().groupby(copy.to_numpy() % SEPARATE_COPIES):
+            places = rows.to_numpy()
+            bins += [places[own] for own in best_two_fit(lengths[places], sequence_tokens)]
         order = np.concatenate(bins).astype(np.int64)
         sizes = np.fromiter(map(len, bins), np.int64, len(bins))
         ends = np.cumsum(lengths[order])

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from shelfcast.llm import license_scan, mixing, packing, quality, sharding, url_filters
 
@@ -99,6 +100,36 @@ def test_licenses_are_found_and_inherited(spark):
                    5: ("GPL-3.0-only", None), 6: ("MIT", "a"), 7: ("Apache-2.0", "a/b")}
 
 
+def test_unknown_licence_files_stop_inheritance(spark):
+    # Made-up terms and files.
+    files = [("LICENSE", "Released under the MIT License."), ("vendor/LICENSE", "All rights reserved. No permission is given to copy."), ("vendor/x.c", "code"),
+             ("vendor/deep/y.c", ""), ("credits/NOTICE", "Thanks to all."), ("credits/z.c", "code"), ("empty/COPYING", None), ("empty/x", "code"), ("top.c", "code"),
+             ("a.c", "// SPDX-License-Identifier: MIT"), ("b.c", "/* SPDX-License-Identifier: GPL-2.0-only */\nint x;"), ("c.c", "# SPDX-License-Identifier: LGPL-3.0-or-later"),
+             ("d.c", "SPDX-License-Identifier: LicenseRef-Own-Terms"), ("vendor/e.c", "# SPDX-License-Identifier: Apache-2.0")]
+    got = license_scan.scan_licenses(spark.createDataFrame([(k, *f) for k, f in enumerate(files)], "doc_id long, path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {
+        "LICENSE": "MIT", "vendor/LICENSE": "unknown", "vendor/x.c": "unknown", "vendor/deep/y.c": "unknown", "credits/NOTICE": "MIT", "credits/z.c": "MIT",
+        "empty/COPYING": "unknown", "empty/x": "unknown", "top.c": "MIT", "a.c": "MIT", "b.c": "GPL-2.0-only", "c.c": "LGPL-3.0-or-later", "d.c": "MIT", "vendor/e.c": "Apache-2.0"}
+
+
+def test_tokens_are_those_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ours, theirs, rng = packing.PartTokenizer(path), Tokenizer.from_file(path), np.random.default_rng(2)
+    ranges = [(0, 0x180), (0x20, 0x7F), (0x300, 0x700), (0x900, 0x3100), (0x4E00, 0x5000), (0x10000, 0x20000), (0x2000, 0x2070)]
+    texts = ["".join(map(chr, rng.integers(*ranges[k % 7], size=40))) for k in range(7000)] + ["", "It's <|endoftext|> İ ΟΔΟΣ"]
+    got = ours.encode([t.encode() for t in texts])
+    assert [ids.tolist() for ids in got] == [theirs.encode(t, add_special_tokens=False).ids for t in texts]
+    size = len(ours.ids)
+    ours.encode([f"<|{k} {'x' * 1000}".encode() for k in range(50)])
+    assert len(ours.ids) == size  # such texts are not remembered
+
+
+def test_copies_lie_in_different_sequences(spark):
+    pieces = [(k, 0, 300 + 7 * k, k, c) for k in range(40) for c in range(1 + k % 3)]
+    got = packing.pack(spark.createDataFrame(pieces, "doc_id long, piece int, length long, ids_crc32 long, copy int")).collect()
+    assert len(got) == len({(r.sequence_id, r.doc_id) for r in got}) == len(pieces)
+
+
 def test_licence_texts_and_wrapped_headers_are_found(spark):
     read = lambda name: (license_scan.TEXTS / f"{name}.txt").read_text("utf-8")
     wrapped = lambda name, width: "\n".join(f" * {line}" for line in textwrap.wrap(read(name), width))
