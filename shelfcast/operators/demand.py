@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import calendar
+from ..session import staged
+from .assemble import MONEY
 
 CALENDAR_START = "2022-01-01"
 CALENDAR_END = "2023-12-31"
@@ -250,3 +252,56 @@ def holiday_flags(dates: DataFrame) -> DataFrame:
             .withColumn("is_holiday", calendar.is_federal_holiday("date")))
 
 
+
+
+def replenishment_plan(inventory: DataFrame, sales: DataFrame, day: str, demand_days: int = 28, cover_days: int = 30) -> DataFrame:
+    """An order for every stocked store and product, as of ``day``.
+
+    The last count that has both measures holds, less the units sold since. Where stock has come
+    down to the reorder point, the order brings it back there with ``cover_days`` of the mean
+    demand of the last ``demand_days`` on top. ``sales`` are lines that count once.
+    """
+    keys, today = ["store_id", "product_id"], F.lit(day).cast("date")
+    newest = F.struct("date", "loaded_at", "file_id", -F.col("inventory_level"), -F.col("reorder_point"))
+    counts = (inventory.where((F.col("date") <= today) & F.col("inventory_level").isNotNull() & F.col("reorder_point").isNotNull())
+              .groupBy(*keys).agg(F.max_by(F.struct(F.col("date").alias("counted_on"), "inventory_level", "reorder_point"), newest).alias("c"))
+              .select(*keys, "c.*"))
+    # One row per store, product and day before the join, however many lines a day has.
+    units = sales.where(F.col("date") <= today).groupBy(*keys, "date").agg(F.sum("quantity_sold").alias("units"))
+    sold = (counts.join(units, keys, "left").groupBy(*keys, "counted_on", "inventory_level", "reorder_point").agg(
+        F.coalesce(F.sum(F.when(F.col("date") > F.col("counted_on"), F.col("units"))), F.lit(0)).alias("since"),
+        F.coalesce(F.sum(F.when(F.col("date") > F.date_sub(today, demand_days), F.col("units"))), F.lit(0)).alias("recent")))
+    stock, demand = F.col("stock"), F.col("daily_demand")
+    order = F.when(stock <= F.col("reorder_point"), F.ceil(F.col("reorder_point") + cover_days * demand - stock)).otherwise(0)
+    return (sold.withColumn("stock", F.col("inventory_level") - F.col("since"))
+            .withColumn("daily_demand", F.greatest("recent", F.lit(0)) / float(demand_days))
+            .select(*keys, "counted_on", "stock", "reorder_point", "daily_demand",
+                    F.when(demand > 0, F.greatest(stock, F.lit(0)) / demand).alias("days_left"), order.cast("bigint").alias("order_units")))
+
+
+def campaign_results(campaigns: DataFrame, promotions: DataFrame, sales: DataFrame, usual_days: int = 28) -> DataFrame:
+    """Units, revenue and profit of each campaign's products on their promoted days, and the
+    uplift over their usual demand beside the one that the demand rule assumes.
+
+    Usual demand is the mean of the ``usual_days`` before the campaign without any promotion of
+    the product, days without sales included. ``sales`` are clean lines.
+    """
+    keys = ["campaign_id", "product_id"]
+    daily = staged(sales.groupBy("product_id", "date").agg(
+        F.sum("quantity_sold").alias("units"), *[F.sum(F.col(c).cast(MONEY)).alias(c) for c in ("revenue", "profit")]), "product-days")
+    promoted = promotions.select("product_id", F.to_date("date").alias("date"), "promotion_type").distinct()
+    plan = campaigns.select("campaign_id", "campaign_name", "start_date", "duration_days", "discount_percent")
+    days = (promoted.join(plan, F.col("promotion_type") == F.col("campaign_name"))
+            .where((F.col("date") >= F.col("start_date")) & (F.col("date") < F.date_add("start_date", F.col("duration_days"))))
+            .drop("promotion_type", "duration_days"))
+    brought = days.join(daily, ["product_id", "date"], "left").groupBy(*keys, "campaign_name", "start_date", "discount_percent").agg(
+        F.count("*").alias("promoted_days"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("units", "revenue", "profit")])
+    before = (brought.select(*keys, F.explode(F.sequence(F.date_sub("start_date", usual_days), F.date_sub("start_date", 1))).alias("date"))
+              .where(F.col("date") >= daily.agg(F.min("date")).scalar())
+              .join(promoted.select("product_id", "date"), ["product_id", "date"], "left_anti")
+              .join(daily.select("product_id", "date", "units"), ["product_id", "date"], "left")
+              .groupBy(*keys).agg(F.avg(F.coalesce("units", F.lit(0))).alias("usual_units")))
+    uplift = F.when(F.col("usual_units") != 0, F.col("units") / (F.col("promoted_days") * F.col("usual_units")))
+    return brought.join(before, keys, "left").select(
+        "campaign_id", "campaign_name", "product_id", "promoted_days", "units", F.col("revenue").cast("double").alias("revenue"),
+        F.col("profit").cast("double").alias("profit"), "usual_units", uplift.alias("uplift"), (1 + 3 * F.col("discount_percent")).alias("rule_uplift"))

@@ -117,6 +117,12 @@ def quarantine_reasons(sales: DataFrame, stores: DataFrame, products: DataFrame)
     return joined.select(*sales.columns, F.filter(tagged, lambda r: r.isNotNull()).alias("reasons"))
 
 
+def judged_lines(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines of files that count once, with missing values restored, and the ``reasons`` for which
+    a line doesn't count (none for a clean one)."""
+    return quarantine_reasons(restore_missing(without_redeliveries(sales), products), stores, products)
+
+
 def arrival_delays(df: DataFrame, feed: str) -> DataFrame:
     """Per day of a feed: rows, rows landing more than one day late, and the largest delay."""
     delay = F.datediff(day_of("loaded_at"), F.col("date"))

@@ -20,6 +20,10 @@ from ..config import ContractColumn, ValidationSettings
 # 2 * SAFETY / ACCURACY of the values.
 QUANTILE_ACCURACY = 10_000
 QUANTILE_SAFETY = 4
+# Values strictly inside a bracket that one task may put in order, and the parts that a larger
+# bracket is divided into to find a narrower one.
+BRACKET_VALUES = 1 << 20
+BRACKET_PARTS = 200
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -34,17 +38,40 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(cells.alias("_cell")).select("_cell.*").where(F.col("value").isNotNull())
 
 
+def narrow_brackets(values: DataFrame, targets: DataFrame, most: int, accuracy: int) -> DataFrame:
+    """Narrow the brackets ``[lo, hi]`` around the ranks ``_r0`` and ``_r1`` until at most ``most``
+    values lie strictly inside each. A pass leaves a fiftieth of them, and the two ends can be as
+    frequent as they like, so the last bracket has the same size for any table."""
+    value, inside = F.col("value"), F.col("value").between(F.col("lo"), F.col("hi"))
+    shares = [k / BRACKET_PARTS for k in range(BRACKET_PARTS + 1)]
+    rows = [r.asDict() for r in targets.collect()]  # one for each column and probability
+    wide = {(r["column_name"], r["probability"]) for r in rows if r["n"] * 2 * QUANTILE_SAFETY / accuracy > most}
+    while wide:
+        now = values.sparkSession.createDataFrame([r for r in rows if (r["column_name"], r["probability"]) in wide], targets.schema)
+        found = values.join(F.broadcast(now), "column_name").groupBy("column_name", "probability").agg(
+            F.count_if(value < F.col("lo")).alias("below"), F.count_if(inside).alias("held"),
+            F.count_if((value > F.col("lo")) & (value < F.col("hi"))).alias("between"),
+            F.percentile_approx(F.when(inside, value), shares, 50 * BRACKET_PARTS).alias("cuts"))
+        for f in found.collect():
+            row = next(r for r in rows if (r["column_name"], r["probability"]) == (f.column_name, f.probability))
+            if f.between <= most:
+                wide.discard((f.column_name, f.probability))
+                continue
+            first, last = (BRACKET_PARTS * (rank - f.below) // f.held for rank in (row["_r0"], row["_r1"]))
+            row["lo"], row["hi"] = f.cuts[max(0, first - 1)], f.cuts[min(BRACKET_PARTS, last + 2)]
+    return values.sparkSession.createDataFrame(rows, targets.schema)
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str],
                     probabilities: Sequence[float] = (0.25, 0.75),
-                    accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+                    accuracy: int = QUANTILE_ACCURACY, most: int = BRACKET_VALUES) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     Returns (column_name, probability, value). For n values the quantile p sits at rank
     h = (n - 1) * p. A first aggregate gives n and a sketch bracket [lo, hi] around
     ranks floor(h) and floor(h) + 1; a second pass counts values below ``lo`` and
-    groups the values inside the bracket by value, a table of about
-    2 * n * safety / accuracy rows at most, whose running counts locate both order
-    statistics exactly.
+    groups the values inside the bracket by value, whose running counts locate both order
+    statistics exactly. Brackets of large tables are narrowed first, to ``most`` values.
     """
     values = _long_values(df, columns)
     margin = QUANTILE_SAFETY / accuracy
@@ -64,6 +91,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str],
                .withColumn("_h", (F.col("n") - 1) * F.col("probability"))
                .withColumn("_r0", F.floor("_h").cast("bigint"))
                .withColumn("_r1", F.least(F.col("_r0") + 1, F.col("n") - 1)))
+    targets = narrow_brackets(values, targets, most, accuracy)
     # A row per column and probability, however large the data: safe to broadcast.
     candidates = values.join(F.broadcast(targets), "column_name")
     keys = ["column_name", "probability", "n", "_h", "_r0", "_r1", "lo"]

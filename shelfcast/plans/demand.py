@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import assemble, demand
+from ..operators import assemble, demand, feeds
 from ..sources.tables import read_table
 from .store_day import training_table
 
@@ -88,3 +88,15 @@ def expand_event_intervals(spark: SparkSession, root: str) -> DataFrame:
 def reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct stock counts at or below their reorder point."""
     return demand.reorder_alerts(read_table(spark, root, "inventory"))
+
+
+def replenishment_plan(spark: SparkSession, root: str, day: str = "2023-12-29") -> DataFrame:
+    """Orders for every stocked store and product, as of ``day``; files delivered again count once."""
+    sales = feeds.without_redeliveries(read_table(spark, root, "store_sales"))
+    return demand.replenishment_plan(read_table(spark, root, "inventory"), sales, day)
+
+
+def campaign_results(spark: SparkSession, root: str) -> DataFrame:
+    """What each campaign brought per product, from clean sales lines of all stores."""
+    lines = feeds.judged_lines(*(read_table(spark, root, t) for t in ("store_sales", "stores", "products")))
+    return demand.campaign_results(read_table(spark, root, "campaigns"), read_table(spark, root, "promotions"), lines.where(F.size("reasons") == 0))

@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ..operators import assemble, feeds
+from ..operators import assemble, daily_statistics, feeds
 from ..session import scratch_path
 from ..sources.schemas import STORE_DAY_SCHEMA
 from ..sources.tables import read_table
 
 RUN_SCHEMA = "run bigint, year int, folder string"
 FILE_SCHEMA = "file_id bigint, feed string, landed_at timestamp_ntz, position bigint, folder string"
+TAKEN_SCHEMA = "file_id bigint, folder string"
+SALES_MEASURES = ("quantity_sold", "unit_price", "discount_percent", "revenue", "cost", "profit")
 VERSION_SCHEMA = StructType(STORE_DAY_SCHEMA.fields + [StructField("position", LongType())])
 
 
@@ -82,9 +84,7 @@ def clean_training_run(spark: SparkSession, root: str, out_dir: str | None = Non
     ``quarantined`` under ``out_dir`` with their reasons. The rest makes ``store_days``.
     """
     out_dir = (out_dir or scratch_path(spark, "clean-training")).rstrip("/")
-    products = read_table(spark, root, "products")
-    lines = feeds.restore_missing(feeds.without_redeliveries(read_table(spark, root, "store_sales")), products)
-    tagged = feeds.quarantine_reasons(lines, read_table(spark, root, "stores"), products)
+    tagged = feeds.judged_lines(*(read_table(spark, root, t) for t in ("store_sales", "stores", "products")))
     tagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_dir}/quarantined")
     reports = read_table(spark, root, "customer_traffic").drop("file_id", "loaded_at").distinct()
     table = assemble.store_daily_sales(tagged.where(F.size("reasons") == 0), read_table(spark, root, "promotions"), reports)
@@ -165,3 +165,28 @@ def upsert_late_files(spark: SparkSession, root: str, state_dir: str | None = No
         versions.where(F.col("position") > done).write.parquet(f"{state_dir}/{folder}")
         pending.coalesce(1).write.mode("append").parquet(f"{state_dir}/applied")
     return store_days_as_of(spark, state_dir)
+
+
+def incremental_column_profile(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Monthly profile of the sales measures, from statistics that only new files add to.
+
+    Files that ``state_dir`` doesn't know yet are read once and stored as one row of mergeable
+    statistics per file, day and measure; their order makes no difference, and a known file is
+    not read again. The profile itself never touches sales lines.
+    """
+    state_dir = (state_dir or scratch_path(spark, "column-profile")).rstrip("/")
+    sales = read_table(spark, root, "store_sales")
+    taken = _read_or_empty(spark, TAKEN_SCHEMA, f"{state_dir}/taken")
+    folder = f"statistics/{uuid.uuid4().hex}"
+    new = sales.select("file_id").distinct().join(taken, "file_id", "left_anti")
+    first, last = new.agg(F.min("file_id"), F.max("file_id")).first()
+    if first is not None:
+        # File ids rise as files land, so their range keeps earlier row groups unread.
+        lines = sales.where(F.col("file_id").between(first, last)).join(taken, "file_id", "left_anti")
+        daily_statistics.file_day_statistics(lines, SALES_MEASURES).write.parquet(f"{state_dir}/{folder}")
+        # Adding the files to this list publishes their statistics.
+        (_read_or_empty(spark, daily_statistics.STATISTICS_SCHEMA, f"{state_dir}/{folder}").select("file_id").distinct()
+         .withColumn("folder", F.lit(folder)).coalesce(1).write.mode("append").parquet(f"{state_dir}/taken"))
+    folders = [f"{state_dir}/{r.folder}" for r in _read_or_empty(spark, TAKEN_SCHEMA, f"{state_dir}/taken").select("folder").distinct().collect()]
+    stored = _read_or_empty(spark, daily_statistics.STATISTICS_SCHEMA, *folders)
+    return daily_statistics.merged_profile(stored, F.trunc("date", "month")).withColumnRenamed("period", "month")

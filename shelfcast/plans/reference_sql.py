@@ -655,3 +655,41 @@ PREPARE_PRODUCT_DATA_SQL = "WITH p AS (" + PRODUCT_DAILY_SALES_SQL + "), base AS
                   + floor(n * CAST(0.1 AS DOUBLE)) THEN 'validation'
        ELSE 'test' END AS split
 FROM numbered"""
+
+_COUNTED_CTE = CLEAN_TRAINING_RUN_SQL[:CLEAN_TRAINING_RUN_SQL.index("), restored AS (")]
+_CLEAN_CTE = CLEAN_TRAINING_RUN_SQL[:CLEAN_TRAINING_RUN_SQL.index("), visits AS (")]
+
+REPLENISHMENT_PLAN_SQL = _COUNTED_CTE + """), counts AS (
+  SELECT * FROM inventory WHERE date <= '2023-12-29' AND inventory_level IS NOT NULL AND reorder_point IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY store_id, product_id
+                             ORDER BY date DESC, loaded_at DESC, file_id DESC, inventory_level, reorder_point) = 1
+), lines AS (SELECT * FROM store_sales WHERE file_id IN (SELECT file_id FROM counted) AND date <= '2023-12-29'
+), plan AS (
+  SELECT c.store_id, c.product_id, c.date AS counted_on, reorder_point,
+         inventory_level - coalesce(sum(quantity_sold) FILTER (WHERE l.date > c.date), 0) AS stock,
+         greatest(coalesce(sum(quantity_sold) FILTER (WHERE l.date > DATE '2023-12-29' - 28), 0), 0) / 28.0::DOUBLE AS daily_demand
+  FROM counts c LEFT JOIN lines l ON l.store_id = c.store_id AND l.product_id = c.product_id GROUP BY c.store_id, c.product_id, c.date, reorder_point, inventory_level
+)
+SELECT store_id, product_id, counted_on, stock::BIGINT AS stock, reorder_point, daily_demand,
+       CASE WHEN daily_demand > 0 THEN greatest(stock, 0) / daily_demand END AS days_left,
+       (CASE WHEN stock <= reorder_point THEN ceil(reorder_point + 30 * daily_demand - stock) ELSE 0 END)::BIGINT AS order_units
+FROM plan"""
+
+CAMPAIGN_RESULTS_SQL = _CLEAN_CTE + """), promoted AS (SELECT DISTINCT product_id, date::DATE AS date, promotion_type FROM promotions
+), days AS (
+  SELECT campaign_id, campaign_name, start_date, discount_percent, product_id, p.date
+  FROM campaigns JOIN promoted p ON promotion_type = campaign_name AND p.date >= start_date AND p.date < start_date + duration_days
+), brought AS (
+  SELECT campaign_id, campaign_name, start_date, d.discount_percent, d.product_id, count(DISTINCT d.date) AS promoted_days,
+         coalesce(sum(quantity_sold), 0)::BIGINT AS units, coalesce(sum(revenue::DECIMAL(38,10)), 0)::DOUBLE AS revenue,
+         coalesce(sum(profit::DECIMAL(38,10)), 0)::DOUBLE AS profit
+  FROM days d LEFT JOIN clean c ON c.product_id = d.product_id AND c.date = d.date GROUP BY ALL
+), usual AS (
+  SELECT campaign_id, b.product_id, sum((SELECT coalesce(sum(quantity_sold), 0) FROM clean c WHERE c.product_id = b.product_id AND c.date = b.start_date - k::INT)) / count(*)::DOUBLE AS usual_units
+  FROM brought b, range(1, 29) r(k)
+  WHERE b.start_date - k::INT >= (SELECT min(date) FROM clean) AND NOT EXISTS (SELECT 1 FROM promoted p WHERE p.product_id = b.product_id AND p.date = b.start_date - k::INT)
+  GROUP BY ALL
+)
+SELECT campaign_id, campaign_name, product_id, promoted_days, units, revenue, profit, usual_units,
+       CASE WHEN usual_units <> 0 THEN units / (promoted_days * usual_units) END AS uplift, 1 + 3 * discount_percent AS rule_uplift
+FROM brought LEFT JOIN usual USING (campaign_id, product_id)"""

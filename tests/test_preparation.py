@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,15 @@ def test_quantiles_match_numpy_at_any_size(spark, n):
     assert got == pytest.approx({p: np.quantile(values, p) for p in got}) and len(got) == 5
 
 
+@pytest.mark.parametrize("most", [3, 100])
+def test_wide_brackets_are_narrowed(spark, most):
+    rng = np.random.default_rng(most)
+    columns = {"spread": rng.normal(size=8000), "ties": rng.integers(0, 5, 8000).astype(float), "mixed": np.where(rng.random(8000) < 0.3, 1.0, rng.random(8000) * 2)}
+    df = spark.createDataFrame(pd.DataFrame(columns))
+    got = quality.exact_quantiles(df, list(columns), (0.0, 0.25, 0.5, 0.99, 1.0), most=most).collect()
+    assert len(got) == 15 and all(r.value == pytest.approx(np.quantile(columns[r.column_name], r.probability)) for r in got)
+
+
 def test_stored_columns_count(spark, data_root):
     folder = tempfile.mkdtemp(prefix="stored-")
     for name in ("promotions", "store_events", "customer_traffic"):
