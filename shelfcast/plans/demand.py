@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import assemble, demand, feeds
+from ..operators import assemble, demand, feeds, forecast
 from ..sources.tables import read_table
-from .store_day import training_table
+from .store_day import product_daily_sales, training_table
 
 
 def line_economics(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +100,11 @@ def campaign_results(spark: SparkSession, root: str) -> DataFrame:
     """What each campaign brought per product, from clean sales lines of all stores."""
     lines = feeds.judged_lines(*(read_table(spark, root, t) for t in ("store_sales", "stores", "products")))
     return demand.campaign_results(read_table(spark, root, "campaigns"), read_table(spark, root, "promotions"), lines.where(F.size("reasons") == 0))
+
+
+def coherent_demand_forecast(spark: SparkSession, root: str, day: str = "2023-12-01") -> DataFrame:
+    """Daily units of every store and product for the 30 days after ``day``, with intervals, and
+    the store and chain totals that they add up to."""
+    daily = (product_daily_sales(spark, root).where(F.col("date") <= F.lit(day).cast("date"))
+             .groupBy("store_id", "product_id", "date").agg(F.coalesce(F.sum("quantity_sold"), F.lit(0)).alias("units")))
+    return forecast.coherent_forecast(daily, day)
