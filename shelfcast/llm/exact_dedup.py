@@ -51,9 +51,11 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     recipes = staged(chunk_recipes(docs, id_col, text_col, identify), "recipes")
     parts = recipes.select("doc_id", F.explode(F.arrays_zip("ids", "sums")).alias("c")).select("doc_id", "c.ids", "c.sums")
-    clashes = parts.select("ids", "sums").distinct().groupBy("ids").count().where("count > 1").select("ids")
+    # Written first, so that Spark knows how few they are and broadcasts them: a chunk that most
+    # texts share is then no hot key.
+    clashes = staged(parts.select("ids", "sums").distinct().groupBy("ids").count().where("count > 1").select("ids"), "clashes")
     # A clashing identifier is told apart by the digests of the chunks, in the texts that hold it.
-    doubtful = parts.join(clashes, "ids", "left_semi").select(F.col("doc_id").alias("_id")).distinct().withColumn("doubt", F.lit(True))
+    doubtful = staged(parts.join(clashes, "ids", "left_semi").select(F.col("doc_id").alias("_id")).distinct().withColumn("doubt", F.lit(True)), "doubtful")
     keyed = (recipes.join(doubtful, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
              .select("doc_id", "text_sha256", "ids", F.when(F.col("doubt"), F.col("sums")).alias("sums")))
     key = F.struct("ids", F.coalesce("sums", F.array().cast("array<binary>")))
