@@ -60,8 +60,11 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .select("doc_id", "text_sha256", "ids", F.when(F.col("doubt"), F.col("sums")).alias("sums")))
     key = F.struct("ids", F.coalesce("sums", F.array().cast("array<binary>")))
     keyed = keyed.select("doc_id", "text_sha256", F.xxhash64(key).alias("bucket"), key.alias("recipe"))
-    groups = keyed.groupBy("bucket", "recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return (keyed.join(groups, ["bucket", "recipe"])
+    groups = staged(keyed.groupBy("bucket", "recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "copy-groups")
+    # Fewer than a thousand groups can hold over a thousandth of all rows each: these are broadcast.
+    large, both = F.col("group_size") * 1000 > (groups.agg(F.sum("group_size")).first()[0] or 0), ["bucket", "recipe"]
+    frequent = F.broadcast(groups.where(large))
+    return (keyed.join(frequent, both).unionByName(keyed.join(frequent, both, "left_anti").join(groups.where(~large), both))
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
