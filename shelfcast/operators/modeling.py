@@ -119,11 +119,12 @@ def fit_gbt(train: DataFrame, target: str, columns: Sequence[str],
     return gbt.fit(assemble_features(train, columns).withColumn(target, F.col(target).cast("double")))
 
 
-def forecast_metrics(df: DataFrame, actual: str, forecast: str) -> DataFrame:
-    """n, rmse, mse, mae, mape (over non-zero actuals) and r2 of a forecast column."""
+def forecast_metrics(df: DataFrame, actual: str, forecast: str, by: Sequence[str] = ()) -> DataFrame:
+    """n, rmse, mse, mae, mape (over non-zero actuals) and r2 of a forecast column, for each group
+    of the columns ``by``."""
     e = F.col(actual) - F.col(forecast)
     scored = df.where(F.col(actual).isNotNull() & F.col(forecast).isNotNull())
-    stats = scored.agg(
+    stats = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(e * e).alias("mse"),
         F.avg(F.abs(e)).alias("mae"),
@@ -131,7 +132,7 @@ def forecast_metrics(df: DataFrame, actual: str, forecast: str) -> DataFrame:
         F.sum(e * e).alias("_sse"),
         F.var_pop(F.col(actual)).alias("_var"))
     return stats.select(
-        F.col("n").cast("bigint"), F.sqrt("mse").alias("rmse"), "mse", "mae", "mape",
+        *by, F.col("n").cast("bigint"), F.sqrt("mse").alias("rmse"), "mse", "mae", "mape",
         (1 - F.try_divide(F.col("_sse"), F.col("_var") * F.col("n"))).alias("r2"))
 
 

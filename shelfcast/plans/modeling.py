@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from ..functions import calendar
 from ..operators import features, modeling, quality
 from ..operators.features import STORE_SERIES
 from ..operators.series import SeriesSpec
-from ..session import scratch_path, shared_dir
+from ..session import scratch_path, shared_dir, staged
 from ..sources.schemas import STORE_DAY_COLUMNS, STORE_DAY_NUMERIC
 from ..sources.tables import read_table, stored_columns
 from .store_day import all_features, product_daily_sales, training_table
@@ -135,6 +137,48 @@ def train_gbt_forecaster(spark: SparkSession, root: str, out_dir: str | None = N
             .select("date", F.col("_text").alias("store_id"), "sales", "prediction"))
 
 
+def known_before(table: DataFrame) -> DataFrame:
+    """Store-days with features that are known before the day: its date, promotions and holiday,
+    and earlier sales of the store. A row's own sales change none of them."""
+    window, sales = STORE_SERIES.window(), F.col("sales")
+    return features.add_calendar_features(table.drop("quantity_sold", "profit", "customer_traffic")).withColumns({
+        **{f"sales_before_{k}": F.lag(sales, k).over(window) for k in (1, 2, 7, 14)},
+        **{f"mean_before_{n}": F.avg(sales).over(window.rowsBetween(-n, -1)) for n in (7, 30, 90)}})
+
+
+def monitor_forecaster(spark: SparkSession, root: str, train_year: int = 2022, out_dir: str | None = None,
+                       settings: Settings = Settings()) -> DataFrame:
+    """Accuracy and drift of every month after ``train_year``, against the alert limits.
+
+    The forecaster is fitted once, on that year, and saved under ``out_dir``; the saved model then
+    scores all later months. A column has drifted in a month when the Kolmogorov-Smirnov statistic
+    between its values and those of the training year exceeds the limit.
+    """
+    from pyspark.ml.regression import GBTRegressionModel
+    table = staged(training_table(spark, root), "store-days")
+    made = staged(modeling.label_encode(known_before(table), ["store_id"]), "features")
+    columns, trained = modeling.feature_columns(made, ["date", "sales"]), F.year("date") == train_year
+    path = f"{(out_dir or scratch_path(spark, 'monitored-forecaster')).rstrip('/')}/model"
+    modeling.fit_gbt(made.where(trained), "sales", columns, settings.forecast).write().overwrite().save(path)
+    month = F.trunc("date", "month")
+    scored = GBTRegressionModel.load(path).transform(modeling.assemble_features(made.where(F.year("date") > train_year), columns)).withColumn("month", month)
+    metrics = modeling.forecast_metrics(scored, "sales", "prediction", by=["month"])
+    broken = [F.coalesce(F.col(name) < limit if name == "r2" else F.col(name) > limit, F.lit(False)) for name, limit in settings.forecast.alert_thresholds]
+
+    later = table.where(F.year("date") > train_year).withColumn("month", month)
+    counts = later.groupBy("month").agg(F.count("*").alias("rows"))
+    # One sample per month and column, each named after both, so that all are compared in one pass.
+    samples = [(str(r.month), c) for r in counts.select("month").collect() for c in STORE_DAY_NUMERIC]
+    new = later.select(*[F.when(F.col("month") == F.lit(m).cast("date"), F.col(c)).alias(f"{m} {c}") for m, c in samples])
+    old = table.where(trained).select(*[F.col(c).alias(f"{m} {c}") for m, c in samples])
+    found = quality.ks_statistic(old, new, new.columns).where(F.col("statistic") > settings.validation.ks_threshold)
+    drifted = found.select(F.split("column_name", " ").alias("s")).groupBy(F.get("s", 0).cast("date").alias("month")).agg(F.collect_set(F.get("s", 1)).alias("names"))
+    in_order = F.filter(F.array(*map(F.lit, STORE_DAY_NUMERIC)), lambda c: F.array_contains("names", c))
+    return counts.join(metrics, "month", "left").join(drifted, "month", "left").select(
+        "month", "rows", "rmse", "mae", "mape", "r2", reduce(or_, broken).alias("accuracy_alert"),
+        F.coalesce(in_order, F.array().cast("array<string>")).alias("drifted_columns"))
+
+
 def batch_forecast_horizon(spark: SparkSession, root: str,
                            settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Next ``horizon_days`` of sales per store with 80% and 95% intervals.

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.config import ForecastSettings, Settings
 from shelfcast.operators.forecast import coherent_forecast
-from shelfcast.plans import demand, store_day
+from shelfcast.plans import demand, modeling, quality, store_day
 
 DAY = dt.date(2023, 12, 1)
 
@@ -38,3 +39,33 @@ def test_later_days_change_nothing(spark):
     assert one == two and len(one) == 2 * (4 + 3 + 1)
     level = {(r[2], r[3]): r[4] for r in one if r[0] == "product"}
     assert level["a", "x"] == pytest.approx(4, abs=0.1) and level["a", "y"] == pytest.approx(2, abs=0.1) and level["c", "z"] == 0
+
+
+def test_forecaster_is_watched_by_month(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    few = Settings(forecast=ForecastSettings(gbt_trees=8, gbt_depth=4, gbt_learning_rate=0.4))
+    got = modeling.monitor_forecaster(spark, data_dir, out_dir=str(tmp_path), settings=few).orderBy("month").collect()
+    table = store_day.training_table(spark, data_dir).toPandas()
+    new = table[[d.year == 2023 for d in table.date]]
+    months = [d.replace(day=1) for d in new.date]
+    assert (tmp_path / "model").exists() and [r.month for r in got] == sorted(set(months)) and sum(r.rows for r in got) == len(new)
+    previous = table.sort_values("date").groupby("store_id").sales.shift()[new.index]
+    assert sum(r.rows * r.rmse ** 2 for r in got) / len(new) <= np.mean((new.sales - previous) ** 2)
+    assert all(r.accuracy_alert == (r.rmse > 1000 or r.mae > 500 or (r.mape or 0) > 0.2 or r.r2 < 0.8) for r in got)
+
+    def gap(old, month):  # largest distance of the two distribution functions
+        values = np.unique(np.concatenate([old, month]))
+        return np.abs(*[np.searchsorted(np.sort(old), values, side="right") / len(old) - np.searchsorted(np.sort(month), values, side="right") / len(month)]).max()
+
+    columns, old = quality.STORE_DAY_NUMERIC, table[[d.year == 2022 for d in table.date]]
+    for r in got:
+        rows = new[[m == r.month for m in months]]
+        assert r.drifted_columns == [c for c in columns if gap(old[c].dropna().astype(float), rows[c].dropna().astype(float)) > 0.1]
+
+
+def test_own_sales_are_no_feature(spark):
+    rows = [("a", dt.date(2022, 1, 1) + dt.timedelta(days=k), float(k), 0.5, k, 1.0, k, 0) for k in range(20)]
+    schema = "store_id string, date date, sales double, has_promotion double, quantity_sold long, profit double, customer_traffic long, is_holiday int"
+    changed = [(*r[:2], r[2] + 99 * (r[1] == dt.date(2022, 1, 9)), *r[3:]) for r in rows]
+    one, two = ({r.date: r.asDict() | {"sales": 0} for r in modeling.known_before(spark.createDataFrame(x, schema)).collect()} for x in (rows, changed))
+    assert {d for d in one if one[d] != two[d]} == {d for d in one if d > dt.date(2022, 1, 9)}
