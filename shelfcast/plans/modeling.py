@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -179,6 +181,67 @@ def monitor_forecaster(spark: SparkSession, root: str, train_year: int = 2022, o
         F.coalesce(in_order, F.array().cast("array<string>")).alias("drifted_columns"))
 
 
+def fit_together(jobs: dict[object, tuple[DataFrame, ForecastSettings]], columns: Sequence[str]) -> dict:
+    """Fit a model for each key of ``jobs``. A boosted model is a long row of small Spark jobs, so
+    several are fitted side by side."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        models = pool.map(lambda job: modeling.fit_gbt(job[0], "sales", columns, job[1]), jobs.values())
+        return dict(zip(jobs, models))
+
+
+def _forecast_table(table: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Store-days with features known before the day, and the names of these features."""
+    made = modeling.label_encode(known_before(table).withColumn("store", F.col("store_id")), ["store"])
+    return made, modeling.feature_columns(made, ["date", "sales"])
+
+
+def forecast_backtest(spark: SparkSession, root: str, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Walk-forward accuracy of the boosted forecaster: for each of the five time-series folds it
+    is fitted anew on the earlier rows and scored on the next ones, beside the forecast by the
+    store's previous row."""
+    table = staged(training_table(spark, root), "store-days")
+    made, columns = _forecast_table(table)
+    rows = staged(made.join(modeling.time_series_folds(table), ["date", "store_id"]), "folds")
+    train, validation = F.col("role") == "train", F.col("role") == "validation"
+    models = fit_together({fold: (rows.where(train & (F.col("fold") == fold)), settings) for fold in range(1, 6)}, columns)
+    scored = reduce(DataFrame.unionByName, [
+        model.transform(modeling.assemble_features(rows.where(validation & (F.col("fold") == fold)), columns)) for fold, model in models.items()])
+    scored = staged(scored.select("fold", "sales", "sales_before_1", "prediction"), "predictions")
+    counts = rows.groupBy("fold").agg(F.count_if(train).alias("train_rows"), F.count_if(validation).alias("validation_rows"))
+    naive = modeling.forecast_metrics(scored, "sales", "sales_before_1", by=["fold"]).select("fold", F.col("rmse").alias("naive_rmse"))
+    return counts.join(modeling.forecast_metrics(scored, "sales", "prediction", by=["fold"]).drop("n"), "fold", "left").join(naive, "fold", "left")
+
+
+def compare_forecasters(spark: SparkSession, root: str, out_dir: str | None = None, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Compare two boosted-tree models with the forecast by the store's previous row, and choose
+    the one with the lowest error on validation rows.
+
+    One model has deep trees, the other slower ones of up to 32 leaves. The chosen model, if it is
+    one, is saved under ``out_dir`` with the parameters and metrics of all candidates.
+    """
+    candidates = {"depth_6": settings, "leaves_31": replace(settings, gbt_depth=5, gbt_learning_rate=settings.gbt_learning_rate / 2)}
+    made, columns = _forecast_table(staged(chronological_split(spark, root), "store-days"))
+    made = staged(made, "features")
+    models = fit_together({name: (made.where(F.col("split") == "train"), own) for name, own in candidates.items()}, columns)
+    known = made.where((F.col("split") != "train") & F.col("sales_before_1").isNotNull())
+    vectors = modeling.assemble_features(known, columns)
+    scored = staged(reduce(DataFrame.unionByName, [
+        frame.select(F.lit(name).alias("candidate"), "split", "sales", F.col(forecast).alias("forecast")) for name, frame, forecast in (
+            ("previous", known, "sales_before_1"), *((name, model.transform(vectors), "prediction") for name, model in models.items()))]), "predictions")
+    metrics = staged(modeling.forecast_metrics(scored, "sales", "forecast", by=["candidate", "split"]), "metrics")
+    best = metrics.where("split = 'validation'").orderBy("rmse", "candidate").first()
+    chosen = best.candidate if best else None
+    out_dir = (out_dir or scratch_path(spark, "compared-forecasters")).rstrip("/")
+    if chosen in models:
+        models[chosen].write().overwrite().save(f"{out_dir}/model")
+    used = {name: json.dumps({"trees": s.gbt_trees, "depth": s.gbt_depth, "learning_rate": s.gbt_learning_rate, "seed": s.seed, "features": columns})
+            for name, s in candidates.items()}
+    params = reduce(lambda otherwise, item: F.when(F.col("candidate") == item[0], item[1]).otherwise(otherwise), used.items(), F.lit("{}"))
+    result = metrics.withColumn("chosen", F.col("candidate") == F.lit(chosen))
+    result.withColumn("params", params).coalesce(1).write.mode("overwrite").json(f"{out_dir}/metrics")
+    return result
+
+
 def batch_forecast_horizon(spark: SparkSession, root: str,
                            settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Next ``horizon_days`` of sales per store with 80% and 95% intervals.

@@ -55,7 +55,7 @@ def test_forecaster_is_watched_by_month(spark, data_root, tmp_path):
 
     def gap(old, month):  # largest distance of the two distribution functions
         values = np.unique(np.concatenate([old, month]))
-        return np.abs(*[np.searchsorted(np.sort(old), values, side="right") / len(old) - np.searchsorted(np.sort(month), values, side="right") / len(month)]).max()
+        return np.abs(np.searchsorted(np.sort(old), values, side="right") / len(old) - np.searchsorted(np.sort(month), values, side="right") / len(month)).max()
 
     columns, old = quality.STORE_DAY_NUMERIC, table[[d.year == 2022 for d in table.date]]
     for r in got:
@@ -69,3 +69,18 @@ def test_own_sales_are_no_feature(spark):
     changed = [(*r[:2], r[2] + 99 * (r[1] == dt.date(2022, 1, 9)), *r[3:]) for r in rows]
     one, two = ({r.date: r.asDict() | {"sales": 0} for r in modeling.known_before(spark.createDataFrame(x, schema)).collect()} for x in (rows, changed))
     assert {d for d in one if one[d] != two[d]} == {d for d in one if d > dt.date(2022, 1, 9)}
+
+
+def test_backtest_and_comparison(spark, data_root, tmp_path):
+    data_dir, few = os.path.join(data_root, "sf0.001"), ForecastSettings(gbt_trees=8, gbt_depth=4, gbt_learning_rate=0.4)
+    folds = modeling.forecast_backtest(spark, data_dir, few).orderBy("fold").collect()
+    n = store_day.training_table(spark, data_dir).count()
+    size = n // 6
+    assert [(r.fold, r.train_rows, r.validation_rows) for r in folds] == [(k, n - (6 - k) * size, size) for k in range(1, 6)]
+    assert sum(r.rmse for r in folds) <= sum(r.naive_rmse for r in folds)
+    got = modeling.compare_forecasters(spark, data_dir, str(tmp_path), few).collect()
+    rmse = {(r.candidate, r.split): r.rmse for r in got}
+    assert len(got) == len(rmse) == 6 and len({r.n for r in got if r.split == "test"}) == 1
+    best = min(("depth_6", "leaves_31", "previous"), key=lambda c: rmse[c, "validation"])
+    assert {r.candidate for r in got if r.chosen} == {best} and (tmp_path / "metrics").exists()
+    assert max(rmse["depth_6", "validation"], rmse["leaves_31", "validation"]) <= 1.3 * rmse["previous", "validation"]
