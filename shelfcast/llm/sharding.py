@@ -62,12 +62,6 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, id_col: str = "doc_id") -> None:
-    """Write ``docs`` to one folder a shard. Large shards are written by several tasks."""
-    (docs.withColumn("shard", jump_shard(F.col(id_col), shards)).hint("rebalance", "shard")
-     .write.partitionBy("shard").parquet(path))
-
-
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ``documents`` table in eight shards."""
     return assign_shards(read_corpus_table(spark, data_dir, "documents"))
