@@ -31,10 +31,6 @@ def stored_columns(spark: SparkSession, root: str, name: str) -> list[str]:
     return spark.read.parquet(table_path(root, name)).columns
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, name) for name in names]
-
-
 def read_day_partitioned(spark: SparkSession, path: str, name: str,
                          start: dt.date | str | None = None,
                          end: dt.date | str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Forecast horizon, exact quantiles, stored columns and fail-early preparation."""
 
+import glob
 import os
 import tempfile
 
@@ -9,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import quality
-from shelfcast.plans import modeling
+from shelfcast.plans import landing, modeling
 from shelfcast.plans import quality as quality_jobs
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_day_partitioned, read_sales_range, read_table
 
 
 def test_horizon_starts_together_and_uses_old_rows(spark, data_root, monkeypatch):
@@ -40,6 +41,20 @@ def test_wide_brackets_are_narrowed(spark, most):
     assert len(got) == 15 and all(r.value == pytest.approx(np.quantile(columns[r.column_name], r.probability)) for r in got)
 
 
+def test_landed_folders_outside_the_range_are_not_read(spark, data_root):
+    data_dir, path = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="landed-") + "/sales"
+    landing.land_sales_partitions(spark, data_dir, path)
+    got = read_day_partitioned(spark, path, "store_sales", "2022-12-30", "2023-01-02")
+    expect = read_sales_range(spark, data_dir, "2022-12-30", "2023-01-02")
+    assert got.count() == expect.count() > 0 and got.exceptAll(expect).isEmpty()
+    # Folders of other days are replaced by files that can't be read.
+    for folder in glob.glob(f"{path}/year=2023/month=0[5-9]/day=*"):
+        for file in glob.glob(f"{folder}/*.parquet"):
+            with open(file, "w") as broken:
+                broken.write("no table")
+    assert read_day_partitioned(spark, path, "store_sales", "2022-12-30", "2023-01-02").count() == expect.count()
+
+
 def test_stored_columns_count(spark, data_root):
     folder = tempfile.mkdtemp(prefix="stored-")
     for name in ("promotions", "store_events", "customer_traffic"):
