@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import ForecastSettings, Settings, load_settings
 from ..functions import calendar
-from ..operators import features, modeling, quality
+from ..operators import explain, features, modeling, quality
 from ..operators.features import STORE_SERIES
 from ..operators.series import SeriesSpec
 from ..session import scratch_path, shared_dir, staged
@@ -115,28 +115,47 @@ def forecast_alerts(spark: SparkSession, root: str) -> DataFrame:
     return modeling.metric_alerts(naive_forecast_metrics(spark, root))
 
 
-def train_gbt_forecaster(spark: SparkSession, root: str, out_dir: str | None = None,
-                         settings: ForecastSettings = ForecastSettings()) -> DataFrame:
-    """Gradient-boosted trees fitted on training rows; predictions for the test rows.
-
-    The fitted model, its parameters and the test metrics are saved under ``out_dir``.
-    """
+def fitted_forecaster(spark: SparkSession, root: str, out_dir: str, settings: ForecastSettings) -> tuple[DataFrame, list[str], Sequence[float]]:
+    """Fit gradient-boosted trees on the training rows and save the model, its parameters and the
+    test metrics under ``out_dir``. Returns the test rows with their features and predictions (the
+    store's own name is in ``store``), the names of the features, and the weight of each tree."""
     shared_dir(spark)
-    prepared = modeling.label_encode(prepare_data(spark, root), ["store_id"]).checkpoint()
+    prepared = prepare_data(spark, root).withColumn("store", F.col("store_id"))
+    prepared = modeling.label_encode(prepared, ["store_id"]).checkpoint()
     columns = modeling.feature_columns(prepared, ["date", "split", "sales"])
     model = modeling.fit_gbt(prepared.where(F.col("split") == "train"), "sales", columns, settings)
-    test = modeling.assemble_features(prepared.where(F.col("split") == "test"), columns)
-    predicted = model.transform(test).select("date", "store_id", "sales", "prediction")
-    out_dir = (out_dir or scratch_path(spark, "gbt-forecaster")).rstrip("/")
     model.write().overwrite().save(f"{out_dir}/model")
-    metrics = modeling.forecast_metrics(predicted, "sales", "prediction")
+    predicted = model.transform(modeling.assemble_features(prepared.where(F.col("split") == "test"), columns))
     params = json.dumps({"trees": settings.gbt_trees, "depth": settings.gbt_depth,
                          "learning_rate": settings.gbt_learning_rate, "seed": settings.seed,
                          "features": columns})
+    metrics = modeling.forecast_metrics(predicted, "sales", "prediction")
     metrics.withColumn("params", F.lit(params)).write.mode("overwrite").json(f"{out_dir}/metrics")
-    codes = modeling.label_codes(training_table(spark, root), "store_id")
-    return (predicted.join(codes.withColumnRenamed("_code", "store_id"), "store_id", "left")
-            .select("date", F.col("_text").alias("store_id"), "sales", "prediction"))
+    return predicted, columns, model.treeWeights
+
+
+def train_gbt_forecaster(spark: SparkSession, root: str, out_dir: str | None = None,
+                         settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Gradient-boosted trees fitted on training rows; predictions for the test rows.
+
+    The fitted model, its parameters and the test metrics are saved under ``out_dir``.
+    """
+    out_dir = (out_dir or scratch_path(spark, "gbt-forecaster")).rstrip("/")
+    predicted, _, _ = fitted_forecaster(spark, root, out_dir, settings)
+    return predicted.select("date", F.col("store").alias("store_id"), "sales", "prediction")
+
+
+def explain_forecasts(spark: SparkSession, root: str, out_dir: str | None = None,
+                      settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """What each feature adds to every forecast of ``train_gbt_forecaster``, or takes from it, in
+    units of sales. A row's contributions and the base value add up to its prediction."""
+    out_dir = (out_dir or scratch_path(spark, "explained-forecaster")).rstrip("/")
+    predicted, columns, weights = fitted_forecaster(spark, root, out_dir, settings)
+    leaves = explain.leaf_bounds(explain.saved_trees(spark, f"{out_dir}/model"), weights)
+    named = F.arrays_zip(F.array(*map(F.lit, columns)).alias("feature"), F.col("contributions").alias("contribution"))
+    return (explain.add_contributions(predicted, columns, leaves)
+            .select("date", F.col("store").alias("store_id"), "prediction", F.inline(named).alias("feature", "contribution"))
+            .select("date", "store_id", "feature", "contribution", F.lit(explain.base_value(leaves)).alias("base_value"), "prediction"))
 
 
 def known_before(table: DataFrame) -> DataFrame:
