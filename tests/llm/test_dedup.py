@@ -139,6 +139,22 @@ def test_similar_vectors(spark):
     assert sorted(map(tuple, embedding_dedup.similar_vectors(df, tile=40).collect())) == sorted(expected)
 
 
+def test_large_groups_of_near_vectors_are_merged_in_parts(monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PAIRS_AT_ONCE", 500)
+    rng = np.random.default_rng(8)
+    unit = np.concatenate([np.ones((70, 20)) + rng.normal(size=(70, 20)) * 0.15, rng.normal(size=(40, 20))])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    link, weight = unit @ unit.T >= 0.95, np.arange(1, 111)
+    total, root = embedding_dedup.merged_links(110, embedding_dedup.linked_pairs(unit, unit, 0.95, True), weight)
+    assert total.tolist() == (link @ weight - weight).tolist() and root.tolist() == reached(link, range(110))
+
+
+def test_vectors_that_share_an_id_are_compared_one_by_one(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.01, 1.0]), (3, [1.0, 0.01])]
+    got = embedding_dedup.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, False)]
+
+
 def test_vectors_of_every_length_are_linked(spark):
     vectors = [[1.0, 0.0, 0.0]] * 3 + [[0.0, 1.0]] * 2 + [[0.01, 1.0], [1.0, 0.0]]
     got = embedding_dedup.similar_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
