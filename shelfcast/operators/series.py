@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ..session import staged
 from . import ordering
 
 # The grouped pandas function below is shipped to executors by value, so the executors
@@ -174,13 +175,30 @@ def ewm_values(values: np.ndarray, alpha: float) -> np.ndarray:
     return pd.Series(values).ewm(alpha=alpha, adjust=False).mean().to_numpy()
 
 
+def retained_share(steps: np.ndarray | float, alpha: float) -> np.ndarray | float:
+    """What an average keeps of itself when the next value comes ``steps`` positions later."""
+    old = (1.0 - alpha) ** steps
+    return old / (old + alpha)
+
+
+def first_value_share(values: np.ndarray, alpha: float) -> np.ndarray:
+    """What the first present value still contributes to each average of ``ewm_values``."""
+    seen = np.flatnonzero(~np.isnan(values))
+    shares = np.full(len(values), np.nan)
+    shares[seen[:1]] = 1.0
+    shares[seen[1:]] = np.cumprod(retained_share(np.diff(seen), alpha))
+    return pd.Series(shares).ffill().to_numpy()
+
+
 def add_ewm(df: DataFrame, spec: SeriesSpec, spans: Sequence[int] = (7, 14)) -> DataFrame:
     """``{target}_ewm_{span}`` with ``alpha = 2 / (span + 1)``, restarting per series.
 
     The recursion has no fixed-size frame, so each series is folded by a grouped pandas
     function (Arrow batches; one series of the store-day table is at most one calendar
-    of rows). The whole table without groups is one series and must fit one task.
+    of rows). A table without groups is one series of any length: see ``whole_table_ewm``.
     """
+    if not spec.group_cols:
+        return whole_table_ewm(df, spec, spans)
     target = spec.target
     names = [f"{target}_ewm_{s}" for s in spans]
     schema = StructType(df.schema.fields + [StructField(n, DoubleType()) for n in names])
@@ -193,11 +211,54 @@ def add_ewm(df: DataFrame, spec: SeriesSpec, spans: Sequence[int] = (7, 14)) ->
             batch[name] = ewm_values(x, 2.0 / (span + 1.0))
         return batch
 
-    if spec.group_cols:
-        return df.groupBy(*spec.group_cols).applyInPandas(fold, schema)
-    tagged = df.withColumn("_series", F.lit(0))
-    tagged_schema = StructType(tagged.schema.fields + [StructField(n, DoubleType()) for n in names])
-    return tagged.groupBy("_series").applyInPandas(fold, tagged_schema).drop("_series")
+    return df.groupBy(*spec.group_cols).applyInPandas(fold, schema)
+
+
+def whole_table_ewm(df: DataFrame, spec: SeriesSpec, spans: Sequence[int] = (7, 14),
+                    bucket_rows: int = ordering.FILL_BUCKET_ROWS) -> DataFrame:
+    """``add_ewm`` over the whole table as one series, cut into buckets of ``bucket_rows`` rows.
+
+    Each bucket is averaged as if the series began in it. An average depends linearly on the first
+    value of its bucket, so replacing that value by what it becomes with the earlier rows corrects
+    the bucket. Only one row per bucket is carried on from bucket to bucket.
+    """
+    alphas = {f"{spec.target}_ewm_{s}": 2.0 / (s + 1.0) for s in spans}
+    position, bucket = ordering.POSITION, ordering.BUCKET
+    numbered = (ordering.with_positions(df, spec.order).withColumn(bucket, F.floor(F.col(position) / bucket_rows))
+                .withColumn("_x", F.nanvl(F.col(spec.target).cast("double"), F.lit(None))))
+    local = StructType(numbered.schema.fields + [StructField(n, DoubleType()) for name in alphas for n in (name, f"_share_{name}")])
+
+    def average(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.sort_values(position)
+        x = batch["_x"].to_numpy(dtype="float64", na_value=np.nan)
+        for name, alpha in alphas.items():
+            batch[name], batch[f"_share_{name}"] = ewm_values(x, alpha), first_value_share(x, alpha)
+        return batch
+
+    averaged = staged(numbered.groupBy(bucket).applyInPandas(average, local), "bucket-averages")
+    seen = F.when(F.col("_x").isNotNull(), F.col(position))
+    ends = averaged.groupBy(bucket).agg(
+        F.min(seen).alias("first"), F.max(seen).alias("last"), F.min_by("_x", seen).alias("x"),
+        *[F.max_by(c, position).alias(c) for name in alphas for c in (name, f"_share_{name}")])
+
+    def carry(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(bucket)
+        out = {bucket: rows[bucket]}
+        for name, alpha in alphas.items():
+            before, changes, now, at = [], [], np.nan, np.nan
+            for first, last, x, end, share in zip(*(rows[c] for c in ("first", "last", "x", name, f"_share_{name}"))):
+                before.append(now)
+                changes.append(0.0 if np.isnan(now) or np.isnan(first) else retained_share(first - at, alpha) * (now - x))
+                if not np.isnan(first):
+                    now, at = end + share * changes[-1], last
+            out[f"_before_{name}"], out[f"_change_{name}"] = before, changes
+        return pd.DataFrame(out)
+
+    carried = StructType([numbered.schema[bucket]] + [StructField(f"_{kind}_{name}", DoubleType()) for name in alphas for kind in ("before", "change")])
+    # One row for every ``bucket_rows`` rows: small enough to broadcast.
+    joined = averaged.join(F.broadcast(ends.groupBy().applyInPandas(carry, carried)), bucket)
+    return joined.select(*df.columns, *[
+        F.coalesce(F.col(name) + F.col(f"_share_{name}") * F.col(f"_change_{name}"), F.col(f"_before_{name}")).alias(name) for name in alphas])
 
 
 def add_leak_free(df: DataFrame, spec: SeriesSpec, sizes: Sequence[int] = (3, 6, 14, 21, 30),

@@ -146,3 +146,22 @@ def test_leak_free_features_ignore_current_and_later_targets(spark):
         if key[1] <= D(2021, 1, 6):
             assert a[key] == b[key]
     assert a[("A", D(2021, 1, 1))] == (None, None)
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 3, 7, 1000])
+def test_ewm_of_one_long_series_equals_pandas_for_any_bucket_size(spark, bucket_rows):
+    rng = np.random.default_rng(bucket_rows)
+    values = [None if missing else float(v) for v, missing in zip(rng.normal(100, 30, 60), rng.random(60) < 0.4)]
+    values[:4], values[20:31], values[40] = [None] * 4, [None] * 11, float("nan")
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "date int, sales double").repartition(5)
+    got = series.whole_table_ewm(df, series.SeriesSpec(), (1, 7, 14), bucket_rows).orderBy("date").toPandas()
+    for span in (1, 7, 14):
+        expect = series.ewm_values(np.array(values, dtype="float64"), 2 / (span + 1))
+        assert np.allclose(got[f"sales_ewm_{span}"], expect, equal_nan=True)
+
+
+def test_ewm_of_an_empty_table_and_of_missing_values(spark):
+    none = spark.createDataFrame([], "date int, sales double")
+    assert series.add_ewm(none, series.SeriesSpec()).collect() == []
+    missing = spark.createDataFrame([(1, None), (2, None)], "date int, sales double")
+    assert [r.sales_ewm_7 for r in series.add_ewm(missing, series.SeriesSpec()).collect()] == [None, None]
