@@ -12,22 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-STATISTICS_SCHEMA = ("file_id bigint, date date, column_name string, row_count bigint, n bigint, mean double, squares double, "
-                     "min double, max double, values binary, ranks binary")
+MEASURED = ("date date, column_name string, row_count bigint, n bigint, mean double, squares double, "
+            "min double, max double, values binary, ranks binary")
+STATISTICS_SCHEMA = f"file_id bigint, {MEASURED}"
 
 
-def file_day_statistics(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row of ``STATISTICS_SCHEMA`` per file, day and column, from one pass over ``lines``.
-    ``squares`` is the sum of squared deviations from the mean."""
+def file_day_statistics(lines: DataFrame, columns: Sequence[str], batch: str = "file_id") -> DataFrame:
+    """One row per ``batch`` (a file by default, as in ``STATISTICS_SCHEMA``), day and column, from
+    one pass over ``lines``. ``squares`` is the sum of squared deviations from the mean."""
     def measured(column: str) -> Column:
         x = F.col(column).cast("double")
         return F.struct(F.count(x).alias("n"), F.avg(x).alias("mean"), (F.var_pop(x) * F.count(x)).alias("squares"), F.min(x).alias("min"),
                         F.max(x).alias("max"), F.hll_sketch_agg(F.when(x.isNotNull(), F.xxhash64(x))).alias("values"),
                         F.kll_sketch_agg_double(x).alias("ranks"))
 
-    wide = lines.groupBy("file_id", "date").agg(F.count("*").alias("row_count"), *[measured(c).alias(c) for c in columns])
+    wide = lines.groupBy(batch, "date").agg(F.count("*").alias("row_count"), *[measured(c).alias(c) for c in columns])
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), "row_count", F.col(c).alias("m")) for c in columns]))
-    return wide.select("file_id", "date", cells.alias("c")).select("file_id", "date", "c.column_name", "c.row_count", "c.m.*")
+    return wide.select(batch, "date", cells.alias("c")).select(batch, "date", "c.column_name", "c.row_count", "c.m.*")
 
 
 def merged_profile(statistics: DataFrame, period: Column) -> DataFrame:

@@ -322,12 +322,11 @@ def global_gaps(df: DataFrame, date_col: str = "date") -> DataFrame:
     return steps.where(F.col("gap_days") > 1).select(F.col(date_col).alias("gap_end"), "gap_days")
 
 
-def mean_shift(train: DataFrame, new: DataFrame, columns: Sequence[str], sigmas: float = 3.0) -> DataFrame:
-    """Columns whose new mean moved more than ``sigmas`` training deviations."""
-    base = moment_table(train, columns).select("column_name", F.col("mean").alias("train_mean"),
-                                               F.col("std").alias("train_std"))
-    fresh = moment_table(new, columns).select("column_name", F.col("mean").alias("new_mean"))
-    return (base.join(fresh, "column_name")
+def mean_shift(train: DataFrame, new: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Columns whose new mean moved more than ``sigmas`` training deviations. Both tables hold one
+    row of statistics per column: ``column_name``, ``mean`` and, for ``train``, ``std``."""
+    base = train.select("column_name", F.col("mean").alias("train_mean"), F.col("std").alias("train_std"))
+    return (base.join(new.select("column_name", F.col("mean").alias("new_mean")), "column_name")
             .where(F.col("train_mean").isNotNull() & F.col("train_std").isNotNull()
                    & F.col("new_mean").isNotNull())
             .withColumn("flagged", F.abs(F.col("new_mean") - F.col("train_mean")) > sigmas * F.col("train_std")))

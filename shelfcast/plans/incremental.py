@@ -10,20 +10,23 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ..operators import assemble, daily_statistics, feeds
-from ..session import scratch_path
-from ..sources.schemas import STORE_DAY_SCHEMA
+from ..config import ValidationSettings
+from ..operators import assemble, daily_statistics, feeds, quality
+from ..session import scratch_path, staged
+from ..sources.schemas import STORE_DAY_NUMERIC, STORE_DAY_SCHEMA
 from ..sources.tables import read_table
 
 RUN_SCHEMA = "run bigint, year int, folder string"
 FILE_SCHEMA = "file_id bigint, feed string, landed_at timestamp_ntz, position bigint, folder string"
 TAKEN_SCHEMA = "file_id bigint, folder string"
+FEED_FILE_SCHEMA = "feed string, file_id bigint, run bigint, folder string"
 SALES_MEASURES = ("quantity_sold", "unit_price", "discount_percent", "revenue", "cost", "profit")
 VERSION_SCHEMA = StructType(STORE_DAY_SCHEMA.fields + [StructField("position", LongType())])
 
@@ -190,3 +193,40 @@ def incremental_column_profile(spark: SparkSession, root: str, state_dir: str |
     folders = [f"{state_dir}/{r.folder}" for r in _read_or_empty(spark, TAKEN_SCHEMA, f"{state_dir}/taken").select("folder").distinct().collect()]
     stored = _read_or_empty(spark, daily_statistics.STATISTICS_SCHEMA, *folders)
     return daily_statistics.merged_profile(stored, F.trunc("date", "month")).withColumnRenamed("period", "month")
+
+
+def store_day_statistics(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
+    """Mergeable statistics of the store-day table, one row per day and numeric column.
+
+    Only days that a sales or footfall file new to ``state_dir`` adds to are built again, with the
+    promotions as they stand then; of the others not even the lines are read. A day's last
+    published run holds.
+    """
+    feeds_read = {name: read_table(spark, root, name) for name in ("store_sales", "customer_traffic")}
+    taken = _read_or_empty(spark, FEED_FILE_SCHEMA, f"{state_dir}/taken")
+    files = reduce(DataFrame.unionByName, [t.select(F.lit(name).alias("feed"), "file_id").distinct() for name, t in feeds_read.items()])
+    new = staged(files.join(taken, ["feed", "file_id"], "left_anti"), "new-files")
+    days = staged(reduce(DataFrame.unionByName, [
+        t.join(new.where(F.col("feed") == name), "file_id", "left_semi").select("date") for name, t in feeds_read.items()]).distinct(), "new-days")
+    first, last = days.agg(F.min("date"), F.max("date")).first()
+    if first is not None:
+        run, folder = (taken.agg(F.max("run")).first()[0] or 0) + 1, f"statistics/{uuid.uuid4().hex}"
+        # A row per calendar day is small enough to broadcast; the range keeps other row groups unread.
+        sales, traffic = (t.where(F.col("date").between(first, last)).join(F.broadcast(days), "date", "left_semi") for t in feeds_read.values())
+        table = assemble.store_daily_sales(sales, read_table(spark, root, "promotions"), traffic).withColumn("run", F.lit(run).cast("bigint"))
+        daily_statistics.file_day_statistics(table, STORE_DAY_NUMERIC, "run").write.parquet(f"{state_dir}/{folder}")
+        # Adding the files to this list publishes their days.
+        new.select("feed", "file_id", F.lit(run).cast("bigint").alias("run"), F.lit(folder).alias("folder")).coalesce(1).write.mode("append").parquet(f"{state_dir}/taken")
+    folders = [f"{state_dir}/{r.folder}" for r in _read_or_empty(spark, FEED_FILE_SCHEMA, f"{state_dir}/taken").select("folder").distinct().collect()]
+    stored = _read_or_empty(spark, f"run bigint, {daily_statistics.MEASURED}", *folders)
+    values = [c for c in stored.columns if c not in ("run", "date", "column_name")]
+    return stored.groupBy("date", "column_name").agg(F.max_by(F.struct(*values), "run").alias("s")).select("date", "column_name", "s.*")
+
+
+def mean_shift(spark: SparkSession, root: str, state_dir: str | None = None, train_year: int = 2022, new_year: int = 2023) -> DataFrame:
+    """Numeric columns whose mean moved more than three training deviations between years, from
+    the stored statistics of each day: a further day costs only its own lines."""
+    state_dir = (state_dir or scratch_path(spark, "store-day-statistics")).rstrip("/")
+    days = store_day_statistics(spark, root, state_dir).where(F.year("date").isin(train_year, new_year))
+    years = staged(daily_statistics.merged_profile(days, F.year("date")), "years")
+    return quality.mean_shift(years.where(F.col("period") == train_year), years.where(F.col("period") == new_year), ValidationSettings().drift_sigmas)

@@ -94,13 +94,6 @@ def _by_year(table: DataFrame, year: int) -> DataFrame:
     return table.where(F.col("date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
 
 
-def mean_shift(spark: SparkSession, root: str, train_year: int = 2022, new_year: int = 2023) -> DataFrame:
-    """Numeric columns whose mean moved more than three training deviations between years."""
-    table = training_table(spark, root)
-    return quality.mean_shift(_by_year(table, train_year), _by_year(table, new_year), STORE_DAY_NUMERIC,
-                              ValidationSettings().drift_sigmas)
-
-
 def ks_drift(spark: SparkSession, root: str, train_year: int = 2022, new_year: int = 2023) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov drift between the training and the new year."""
     table = _stored_table(spark, root)

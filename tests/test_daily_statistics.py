@@ -49,3 +49,25 @@ def test_known_files_are_not_read_again(spark, data_root):
     later = tempfile.mkdtemp(prefix="changed-")
     sales.where(sales.file_id < 0).write.parquet(f"{later}/store_sales.parquet")
     assert {tuple(r[:4]) for r in incremental.incremental_column_profile(spark, later, state).collect()} == before
+
+
+def test_store_day_statistics_build_only_days_with_new_files(spark, data_root):
+    data_dir, state = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="days-")
+    early, tables = tempfile.mkdtemp(prefix="early-"), ("store_sales", "customer_traffic", "promotions")
+    sales, traffic, promotions = (read_table(spark, data_dir, t) for t in tables)
+    late_days = ("2022-03-05", "2023-07-01")
+    late = {name: t.where(t.date.isin(*late_days)).select("file_id").distinct() for name, t in (("store_sales", sales), ("customer_traffic", traffic))}
+    for name, t in (("store_sales", sales), ("customer_traffic", traffic)):
+        t.join(late[name], "file_id", "left_anti").write.parquet(f"{early}/{name}.parquet")
+    promotions.write.parquet(f"{early}/promotions.parquet")
+    incremental.mean_shift(spark, early, state)
+    merged = sorted(incremental.mean_shift(spark, data_dir, state).collect())
+    whole = sorted(incremental.mean_shift(spark, data_dir).collect())
+    assert len(whole) == 5
+    for got, expect in zip(merged, whole):
+        assert (got.column_name, got.flagged) == (expect.column_name, expect.flagged)
+        assert tuple(got[1:4]) == pytest.approx(tuple(expect[1:4]), rel=1e-9)
+    built = spark.read.parquet(f"{state}/statistics/*").groupBy("run").agg({"date": "count"}).collect()
+    touched = sales.join(late["store_sales"], "file_id", "left_semi").select("date").union(
+        traffic.join(late["customer_traffic"], "file_id", "left_semi").select("date")).distinct().count()
+    assert {r.run: r[1] for r in built}[2] <= 5 * touched < {r.run: r[1] for r in built}[1]

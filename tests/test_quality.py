@@ -62,4 +62,4 @@ def test_mean_shift_threshold(spark):
     std = float(np.std([8, 12, 10, 10], ddof=1))
     for shift, flagged in ((3 * std - 1e-9, False), (3 * std + 1e-9, True)):
         new = spark.createDataFrame([(10.0 + shift,)], "x double")
-        assert quality.mean_shift(train, new, ["x"]).first()["flagged"] is flagged
+        assert quality.mean_shift(quality.moment_table(train, ["x"]), quality.moment_table(new, ["x"])).first()["flagged"] is flagged
