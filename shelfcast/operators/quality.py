@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ..config import ContractColumn, ValidationSettings
+from . import value_counts
 
 # Rank accuracy of the sketch that brackets exact quantiles: the bracket holds about
 # 2 * SAFETY / ACCURACY of the values.
@@ -163,12 +164,12 @@ def moment_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None,
-                    factor: float = 1.5) -> DataFrame:
-    """Mean, sample std, min, max and IQR outlier count per numeric column."""
+                    factor: float = 1.5, counts: DataFrame | None = None) -> DataFrame:
+    """Mean, sample std, min, max and IQR outlier count per numeric column. ``counts`` may be the
+    table's ``value_counts``, if something else has made them."""
     columns = list(columns or numeric_columns(df))
-    moments = moment_table(df, columns)
-    outliers = iqr_outliers(df, columns, factor).select("column_name", "outliers")
-    return moments.join(outliers, "column_name", "left").select(
+    counts = counts if counts is not None else value_counts.value_counts(df.select(*columns))
+    return value_counts.number_profile(counts, columns, factor).select(
         "column_name", "mean", "std", "min", "max", "outliers")
 
 
@@ -185,23 +186,24 @@ def zscore_outliers(df: DataFrame, columns: Sequence[str], threshold: float = 3.
                     F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers")))
 
 
-def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """Per column: row_count, null_count, null_percentage (0-100) and distinct non-null
-    values (exact, or ``approx_unique`` from HyperLogLog++ when ``approximate``)."""
+def column_profile(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per column: row_count, null_count, null_percentage (0-100) and unique_values, the number of
+    distinct non-null values. ``counts`` may be the table's ``value_counts``."""
+    return value_counts.distinct_profile(counts if counts is not None else value_counts.value_counts(df), df.columns)
+
+
+def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """``column_profile`` with ``approx_unique`` from HyperLogLog++ in one aggregate."""
     cols = df.columns
-    distinct = (lambda c: F.approx_count_distinct(c, rsd).cast("double")) if approximate \
-        else (lambda c: F.count_distinct(c))
-    name = "approx_unique" if approximate else "unique_values"
     stats = df.agg(F.count(F.lit(1)).alias("_rows"), *[
         F.struct(F.count_if(F.col(c).isNull()).alias("null_count"),
-                 distinct(c).alias(name)).alias(c) for c in cols])
+                 F.approx_count_distinct(c, rsd).cast("double").alias("approx_unique")).alias(c) for c in cols])
     cells = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`.null_count").alias("null_count"),
-                 F.col(f"`{c}`.{name}").alias(name)) for c in cols]))
+                 F.col(f"`{c}`.approx_unique").alias("approx_unique")) for c in cols]))
     return stats.select("_rows", cells.alias("_c")).select(
         "_c.column_name", F.col("_rows").alias("row_count"), "_c.null_count",
-        F.try_divide(100.0 * F.col("_c.null_count"), F.col("_rows")).alias("null_percentage"),
-        F.col(f"_c.{name}").alias(name))
+        F.try_divide(100.0 * F.col("_c.null_count"), F.col("_rows")).alias("null_percentage"), "_c.approx_unique")
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:

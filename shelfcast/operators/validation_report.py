@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import ValidationSettings
 from . import quality
+from .value_counts import value_counts
 
 
 def _rows(frame: DataFrame, section: str, column: str, metrics: list[str]) -> DataFrame:
@@ -20,10 +21,11 @@ def validation_report(df: DataFrame, settings: ValidationSettings = ValidationSe
                       date_col: str = "date") -> DataFrame:
     """Shape, contract, quality profile and date gaps as (section, column_name, metric, value).
 
-    ``valid/is_valid`` is 1 only when every contract column passed. Each part is its own
-    aggregate over the table; only summary rows are combined.
+    ``valid/is_valid`` is 1 only when every contract column passed. The quality
+    profile comes from one table of value counts, each other part from an aggregate of its own;
+    only summary rows are combined.
     """
-    numeric = quality.numeric_columns(df)
+    numeric, counts = quality.numeric_columns(df), value_counts(df)
     shape = df.agg(F.count(F.lit(1)).cast("double").alias("rows")).withColumn(
         "columns", F.lit(float(len(df.columns))))
     schema = quality.validate_schema(df, settings).withColumn(
@@ -32,9 +34,9 @@ def validation_report(df: DataFrame, settings: ValidationSettings = ValidationSe
         _rows(shape, "shape", "", ["rows", "columns"]),
         _rows(schema, "schema", "column_name", ["bad_values", "passed"]),
         _rows(quality.duplicate_rows(df), "quality", "", ["duplicate_rows"]),
-        _rows(quality.column_profile(df), "quality", "column_name",
+        _rows(quality.column_profile(df, counts), "quality", "column_name",
               ["null_count", "null_percentage", "unique_values"]),
-        _rows(quality.numeric_profile(df, numeric), "quality", "column_name",
+        _rows(quality.numeric_profile(df, numeric, counts=counts), "quality", "column_name",
               ["mean", "std", "min", "max", "outliers"]),
     ]
     if date_col in df.columns:

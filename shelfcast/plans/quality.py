@@ -38,7 +38,7 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Column profile with HyperLogLog++ distinct counts, for very large inputs."""
-    return quality.column_profile(read_table(spark, root, "store_sales"), approximate=True)
+    return quality.approx_column_profile(read_table(spark, root, "store_sales"))
 
 
 def numeric_profile(spark: SparkSession, root: str) -> DataFrame:
