@@ -1,6 +1,6 @@
 """Streaming roll-ups of sales lines as landed files arrive.
 
-A file source reads new Parquet files of sales lines in arrival order; a stateful
+A file source reads new Parquet files of sales lines in arrival order, small ones together; a stateful
 aggregation keeps running totals per key with no watermark, so late lines, however old
 their date, update their key. Each micro-batch's changed rows are written to a change
 log partitioned by batch id; a replayed batch overwrites its own folder, so with the
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from ..operators.assemble import MONEY
 from ..sources.schemas import SCHEMAS
 
+# Each batch saves every partition of the state, however few lines it has, so a backlog of small files
+# is read together up to this size.
+BATCH_BYTES = 1 << 29
+
 
 def _write_changes(changes: DataFrame, batch_id: int, log_path: str) -> None:
     (changes.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -40,14 +44,15 @@ def _run(aggregated: DataFrame, checkpoint_dir: str, log_path: str) -> None:
     query.awaitTermination()
 
 
-def read_sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Sales lines of the Parquet files landing in ``source_dir``, oldest file first."""
-    return (spark.readStream.schema(SCHEMAS["store_sales"])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+def read_sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Sales lines of the Parquet files landing in ``source_dir``, oldest file first. A batch takes
+    ``files_per_batch`` files, or by default files of about ``BATCH_BYTES`` in all."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(SCHEMAS["store_sales"]).option(*limit).parquet(source_dir)
 
 
 def store_day_totals_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
-                            log_path: str, files_per_batch: int = 1) -> DataFrame:
+                            log_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Run (or resume) the store-day totals stream until the landed files are consumed;
     return the current totals: sales, quantity_sold and lines per (date, store_id)."""
     lines = read_sales_stream(spark, source_dir, files_per_batch)
@@ -61,7 +66,7 @@ def store_day_totals_stream(spark: SparkSession, source_dir: str, checkpoint_dir
 
 
 def sales_file_checks_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
-                             log_path: str, files_per_batch: int = 1) -> DataFrame:
+                             log_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Run (or resume) the per-file check stream; return per file_id the line count and
     the counts of negative quantities, negative revenues and missing revenues."""
     lines = read_sales_stream(spark, source_dir, files_per_batch)

@@ -64,3 +64,11 @@ def test_stream_goes_on_where_it_stopped(spark, data_dir):
     expected = sales.groupBy("date", "store_id").count()
     for result in (got, again):
         assert sorted(map(tuple, result.select("date", "store_id", "lines").collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_stream_reads_a_backlog_of_small_files_together(spark, data_dir):
+    work = tempfile.mkdtemp(prefix="stream-")
+    read_table(spark, data_dir, "store_sales").repartition(5).write.parquet(f"{work}/source")
+    for name, limit, batches in (("together", {}, 1), ("apart", {"files_per_batch": 2}, 3)):
+        sales_stream.sales_file_checks_stream(spark, f"{work}/source", f"{work}/{name}-checkpoint", f"{work}/{name}", **limit)
+        assert spark.read.parquet(f"{work}/{name}").select("batch_id").distinct().count() == batches
