@@ -47,6 +47,13 @@ def test_duplicate_rows_treats_nulls_as_equal(spark):
     assert tuple(quality.duplicate_rows(df).first()) == (3, 1)
 
 
+def test_duplicate_rows_deals_rows_out_before_counting(spark):
+    df = spark.createDataFrame([(1, None, [None, "a"]), (None, 1, ["a", None]), (1, None, ["a"]), (1, None, ["a"])], "a int, b int, c array<string>")
+    counted = quality.duplicate_rows(df)
+    assert tuple(counted.first()) == (4, 1)
+    assert "RebalancePartitions" in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_validate_schema_flags_text_ids_and_missing_columns(spark):
     # Made-up store-day rows with text ids that break an integer contract.
     df = spark.createDataFrame([(dt.date(2022, 1, 1), "store_001", 5.0), (dt.date(2022, 1, 2), None, 1.0)],
