@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import day_of
+from ..session import staged
 
 # Columns a sales file must carry, in the order they are reported.
 REQUIRED_SALES_COLUMNS = ("date", "store_id", "product_id", "quantity_sold", "revenue")
@@ -71,7 +72,8 @@ def without_redeliveries(sales: DataFrame) -> DataFrame:
     ``file_id`` and ``loaded_at`` aside, the latest counts. Repeats inside it are kept.
 
     Files are compared by the number and sums of two independent 64-bit hashes of their
-    distinct lines, so only hashes are shuffled and no file is gathered in a task.
+    distinct lines, so only hashes are shuffled and no file is gathered in a task. The list of files
+    is stored, so that whatever reads the lines again doesn't compare the files again.
     """
     content = [c for c in sales.columns if c not in ("file_id", "loaded_at")]
     # Hashes skip nulls, so their places are hashed as well.
@@ -82,7 +84,7 @@ def without_redeliveries(sales: DataFrame) -> DataFrame:
         F.count("*").alias("_n"), *[F.sum(F.col(h).cast("decimal(38,0)")).alias(h) for h in ("_a", "_b")],
         F.max("loaded_at").alias("loaded_at"))
     kept = files.groupBy("_n", "_a", "_b").agg(F.max_by("file_id", F.struct("loaded_at", "file_id")).alias("file_id"))
-    return sales.join(kept, "file_id", "left_semi").select(*sales.columns)
+    return sales.join(staged(kept.select("file_id"), "kept-files"), "file_id", "left_semi").select(*sales.columns)
 
 
 def restore_missing(sales: DataFrame, products: DataFrame) -> DataFrame:

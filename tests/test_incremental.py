@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import assemble
+from shelfcast.operators import assemble, feeds
 from shelfcast.plans import incremental, store_day
 from shelfcast.sources.tables import read_table
 
@@ -55,3 +55,8 @@ def test_weekly_rerun_leaves_only_what_it_computed(spark, data_root, monkeypatch
     assert rows(incremental.read_store_days(spark, out, 2022)) == first
     second = rows(incremental.weekly_training_run(spark, less, 2022, out))
     assert second == [r for r in first if str(r[0]) != "2022-03-01"] and len(second) < len(first)
+
+
+def test_files_are_compared_once_however_often_lines_are_read(spark, data_root):
+    kept = feeds.without_redeliveries(read_table(spark, os.path.join(data_root, "sf0.001"), "store_sales"))
+    assert "Aggregate" not in kept._jdf.queryExecution().optimizedPlan().toString()
