@@ -79,3 +79,13 @@ def test_planted_signal_ranks_first(spark):
     ranked = modeling.rank_features(df, "sales").orderBy("rank").collect()
     assert ranked[0]["feature"] == "signal" and ranked[0]["rank"] == 1
     assert {r["feature"] for r in ranked} <= {"signal", "noise_a", "noise_b"}
+
+
+def test_learning_rows_of_one_file_are_spread_evenly(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="spread-"), "rows")
+    spark.range(5000).select("id", (F.col("id") % 7).alias("a")).coalesce(1).write.parquet(path)
+    stored = spark.read.parquet(path)
+    sizes = [r["count"] for r in modeling.spread(stored, 1000).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 1100 and sum(sizes) == 5000
+    assert modeling.spread(stored, 1000, most_tasks=2).rdd.getNumPartitions() == 2
+    assert modeling.spread(stored, 5000) is stored
