@@ -20,6 +20,9 @@ from ..sources.schemas import SCHEMAS
 # Each batch saves every partition of the state, however few lines it has, so a backlog of small files
 # is read together up to this size.
 BATCH_BYTES = 1 << 29
+# Partitions of a new stream's state at most; it keeps them for life. Each is saved in files of its own in
+# every batch, which costs more than the few keys in it, and still leaves work for many cores.
+STATE_PARTITIONS = 24
 
 
 def _write_changes(changes: DataFrame, batch_id: int, log_path: str) -> None:
@@ -36,11 +39,18 @@ def latest_rows(spark: SparkSession, log_path: str, keys: list[str], values: lis
 
 
 def _run(aggregated: DataFrame, checkpoint_dir: str, log_path: str) -> None:
-    query = (aggregated.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(lambda changes, batch_id: _write_changes(changes, batch_id, log_path))
-             .trigger(availableNow=True)
-             .start())
+    conf, setting = aggregated.sparkSession.conf, "spark.sql.shuffle.partitions"
+    partitions = conf.get(setting)
+    conf.set(setting, min(int(partitions), STATE_PARTITIONS))
+    try:
+        # A stream takes over the session's settings as it starts.
+        query = (aggregated.writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint_dir)
+                 .foreachBatch(lambda changes, batch_id: _write_changes(changes, batch_id, log_path))
+                 .trigger(availableNow=True)
+                 .start())
+    finally:
+        conf.set(setting, partitions)
     query.awaitTermination()
 
 
