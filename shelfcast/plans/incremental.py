@@ -28,6 +28,8 @@ FILE_SCHEMA = "file_id bigint, feed string, landed_at timestamp_ntz, position bi
 TAKEN_SCHEMA = "file_id bigint, folder string"
 FEED_FILE_SCHEMA = "feed string, file_id bigint, run bigint, folder string"
 SALES_MEASURES = ("quantity_sold", "unit_price", "discount_percent", "revenue", "cost", "profit")
+# Sales lines that one task rolls up to versions of store-days.
+LINES_PER_TASK = 1 << 18
 VERSION_SCHEMA = StructType(STORE_DAY_SCHEMA.fields + [StructField("position", LongType())])
 
 
@@ -103,6 +105,8 @@ def store_day_versions(sales: DataFrame, promotions: DataFrame, traffic: DataFra
     from file to file, and a product-day counts from the first file that has it.
     """
     keys = ["date", "store_id"]
+    # One row per landed file; lines and reports stay in the tasks that hold them.
+    files = F.broadcast(files)
     lines = assemble.keyed_lines(sales).join(files, "file_id")
     totals = lines.groupBy(*keys, "position").agg(
         F.sum(F.col("revenue").cast(assemble.MONEY)).alias("sales"), F.sum("quantity_sold").alias("quantity_sold"),
@@ -163,7 +167,10 @@ def upsert_late_files(spark: SparkSession, root: str, state_dir: str | None = No
         keys = ["date", "store_id"]
         touched = (sales.join(new, "file_id", "left_semi").select(*keys)
                    .unionByName(traffic.join(new, "file_id", "left_semi").select(*keys)).distinct())
-        versions = store_day_versions(sales.join(touched, keys, "left_semi"), promotions, traffic.join(touched, keys, "left_semi"),
+        lines = staged(sales.join(touched, keys, "left_semi").select("file_id", *assemble.LINE_KEYS, "quantity_sold", "revenue", "profit"), "touched-lines")
+        # Store-days stay whole, and a task's memory doesn't grow with the table.
+        lines = lines.repartition(max(1, -(-lines.count() // LINES_PER_TASK)), *keys)
+        versions = store_day_versions(lines, promotions, traffic.join(touched, keys, "left_semi"),
                                       applied.select("file_id", "position").unionByName(new))
         versions.where(F.col("position") > done).write.parquet(f"{state_dir}/{folder}")
         pending.coalesce(1).write.mode("append").parquet(f"{state_dir}/applied")

@@ -60,3 +60,11 @@ def test_weekly_rerun_leaves_only_what_it_computed(spark, data_root, monkeypatch
 def test_files_are_compared_once_however_often_lines_are_read(spark, data_root):
     kept = feeds.without_redeliveries(read_table(spark, os.path.join(data_root, "sf0.001"), "store_sales"))
     assert "Aggregate" not in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_no_task_rolls_up_many_lines_of_late_files(spark, data_root, monkeypatch):
+    data_dir, seen, build = os.path.join(data_root, "sf0.001"), [], incremental.store_day_versions
+    monkeypatch.setattr(incremental, "LINES_PER_TASK", 500, raising=False)
+    monkeypatch.setattr(incremental, "store_day_versions", lambda sales, *others: seen.append(sales) or build(sales, *others))
+    assert rows(incremental.upsert_late_files(spark, data_dir)) == rows(store_day.training_table(spark, data_dir))
+    assert seen[0].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
