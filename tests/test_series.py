@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import ordering, series
-from shelfcast.operators.features import STORE_SERIES, fill_forward_backward
-from shelfcast.operators.modeling import label_codes
+from shelfcast.operators.features import STORE_SERIES, all_features, fill_forward_backward
+from shelfcast.operators.modeling import chronological_split, label_codes
 
 D = dt.date
 
@@ -165,3 +165,24 @@ def test_ewm_of_an_empty_table_and_of_missing_values(spark):
     assert series.add_ewm(none, series.SeriesSpec()).collect() == []
     missing = spark.createDataFrame([(1, None), (2, None)], "date int, sales double")
     assert [r.sales_ewm_7 for r in series.add_ewm(missing, series.SeriesSpec()).collect()] == [None, None]
+
+
+def test_split_sorts_only_order_columns_and_cuts_ties_exactly(spark, monkeypatch):
+    sorted_tables, store = [], ordering.staged
+    monkeypatch.setattr(ordering, "staged", lambda df, name: sorted_tables.append(df.columns) or store(df, name))
+    df = store_days(spark, [(None if k % 3 else "A", D(2023, 1, 1 + k // 95), float(k)) for k in range(100)])
+    split = chronological_split(df, ["date"])
+    assert {r.split: r["count"] for r in split.groupBy("split").count().collect()} == {"train": 70, "validation": 10, "test": 20}
+    assert {r.split for r in split.where(F.col("date") > D(2023, 1, 1)).collect()} == {"test"}
+    assert sorted_tables and not any("sales" in columns for columns in sorted_tables)
+
+
+def test_gaps_are_filled_where_the_rows_lie(spark, monkeypatch):
+    rows = [(f"s{s:02d}", D(2023, 1, 1) + dt.timedelta(days=d), float(s * 10 + d)) for s in range(12) for d in range(4)]
+    monkeypatch.setattr(ordering, "FILL_BUCKET_ROWS", 8)
+    monkeypatch.setattr(ordering, "with_positions", None)  # would sort the wide table once more
+    monkeypatch.setattr(ordering, "in_ranges", None)
+    got = all_features(store_days(spark, rows)).orderBy("store_id", "date").toPandas()
+    lag = pd.DataFrame(rows, columns=["store_id", "date", "sales"]).groupby("store_id")["sales"].shift(3)
+    assert got["sales_lag_3"].tolist() == lag.ffill().bfill().tolist()
+    assert got["sales_lag_30"].isna().all()
