@@ -96,6 +96,32 @@ def _corrected(mix: DataFrame, cap: int, turn: int) -> DataFrame:
     return staged(changed.unionByName(drawn.where(~F.col("drawn"))).select(*mix.columns), "copies")
 
 
+def _key(source: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def _drafted(cap: int) -> Column:
+    """Whole copies of a document before corrections: they depend on its id, its size and its source's tilt alone."""
+    copies = F.floor(_rate(cap) + _uniform(F.col("doc_id"), F.lit(-1))).cast("int")
+    return F.when(F.col("size") > 0, F.least(copies, F.lit(cap))).otherwise(0)
+
+
+def _balanced(docs: DataFrame, weights: tuple[float, ...], share: float, cap: int,
+              id_col: str, text_col: str, source_col: str) -> tuple[DataFrame, DataFrame]:
+    """One row per document with its copies, as ``drafted`` and as corrected, and the tilts of the sources."""
+    sizes = staged(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"))
+                   .withColumn("key", _key(F.col("source"))), "sizes")
+    counts = staged(sizes.groupBy("key", "source", "size").count(), "size-counts")
+    sources = counts.groupBy("key", "source").agg(F.sum(F.col("count") * F.col("size")).alias("source_size"),
+                                                  (F.sum(F.col("count") * F.col("size")) / F.sum("count")).alias("mean_size"))
+    tilts = balance(counts.where("size > 0"), source_targets(sources, weights, share, cap), cap).drop("source")
+    mix = staged(sizes.join(tilts, "key").select("doc_id", "key", "size", "source_size", "target", _drafted(cap).alias("drafted"))
+                 .withColumn("copies", F.col("drafted")), "copies")
+    for turn in range(CORRECTIONS):
+        mix = _corrected(mix, cap, turn)
+    return mix, tilts
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, cap: int = CAP,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Number of copies, 0 to ``cap``, that the mix takes of every document.
@@ -105,27 +131,28 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     and empty texts have size 0. Rows that repeat an id are counted one by one. Reruns agree. An
     empty table gives an empty result; further columns are ignored.
     """
-    key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    sizes = staged(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"))
-                   .withColumn("key", key), "sizes")
-    counts = staged(sizes.groupBy("key", "source", "size").count(), "size-counts")
-    sources = counts.groupBy("key", "source").agg(F.sum(F.col("count") * F.col("size")).alias("source_size"),
-                                                  (F.sum(F.col("count") * F.col("size")) / F.sum("count")).alias("mean_size"))
-    tilts = balance(counts.where("size > 0"), source_targets(sources, weights, share, cap), cap).drop("source")
-    copies = F.floor(_rate(cap) + _uniform(F.col("doc_id"), F.lit(-1))).cast("int")
-    mix = staged(sizes.join(tilts, "key").select("doc_id", "key", "size", "source_size", "target",
-                                                 F.when(F.col("size") > 0, F.least(copies, F.lit(cap))).otherwise(0).alias("copies")), "copies")
-    for turn in range(CORRECTIONS):
-        mix = _corrected(mix, cap, turn)
+    mix, _ = _balanced(docs, weights, share, cap, id_col, text_col, source_col)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def repeat_to_weights(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as it has copies."""
-    copies = (mix_sources(docs, id_col=id_col).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed_id"))
-              .agg(F.max("copies").alias("_copies")))
-    return (docs.join(copies, docs[id_col].eqNullSafe(copies["_mixed_id"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns]))
+    """``docs`` as the mix takes them: each row as often as it has copies; rows that share an id as
+    often as the one with most.
+
+    A document's copies are worked out where its text lies. Only those that were corrected, or
+    differ among rows with one id, are looked up, so texts need not move to meet their copies.
+    """
+    mix, tilts = _balanced(docs, WEIGHTS, SHARE, CAP, id_col, "text", "source")
+    wanted = mix.groupBy(F.col("doc_id").alias("_mixed_id")).agg(
+        F.max("copies").alias("_copies"), F.min("drafted").alias("_least"), F.max("drafted").alias("_most"))
+    changed = staged(wanted.where("_copies <> _least or _copies <> _most").select("_mixed_id", "_copies"), "changed-copies")
+    rows = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(id_col).alias("doc_id"),
+                       n_words(F.col("text")).alias("size"), _key(F.col("source")).alias("key"))
+    # One row per source: small enough to broadcast.
+    drafted = rows.join(F.broadcast(tilts), "key").select("_doc", "doc_id", _drafted(CAP).alias("_drafted"))
+    return (drafted.join(changed, F.col("doc_id").eqNullSafe(F.col("_mixed_id")), "left")
+            .withColumn("_copies", F.coalesce("_copies", "_drafted")).where("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_doc.*"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,10 +144,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of ``docs`` without those whose component has a smaller id. Rows that share an id
-    stay together when one of them does; rows without an id always stay."""
+    stay together when one of them does; rows without an id always stay. The ids to drop are stored
+    first: while they are few, they are sent to the texts, which then need not move."""
     found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = (found.groupBy(F.col("doc_id").alias("_dropped_id"))
-               .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("_kept")).where("not _kept"))
+    dropped = staged(found.groupBy(F.col("doc_id").alias("_dropped_id"))
+                     .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("_kept")).where("not _kept").select("_dropped_id"), "dropped")
     return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
 
 
