@@ -89,3 +89,20 @@ def test_learning_rows_of_one_file_are_spread_evenly(spark):
     assert len(sizes) == 5 and max(sizes) < 1100 and sum(sizes) == 5000
     assert modeling.spread(stored, 1000, most_tasks=2).rdd.getNumPartitions() == 2
     assert modeling.spread(stored, 5000) is stored
+
+
+def test_boosted_trees_take_a_task_per_core(spark, monkeypatch):
+    from shelfcast.config import ForecastSettings
+    spread, tasks = modeling.spread, []
+
+    def spread_thinly(df, most_tasks=None):
+        dealt = spread(df, 10, most_tasks)
+        tasks.append(dealt.rdd.getNumPartitions())
+        return dealt
+
+    monkeypatch.setattr(modeling, "spread", spread_thinly)
+    rows = spark.range(400).select("id", (F.col("id") % 7).cast("double").alias("sales"))
+    for most in (modeling.MOST_ROWS_PER_TASK, 40):
+        monkeypatch.setattr(modeling, "MOST_ROWS_PER_TASK", most)
+        modeling.fit_gbt(rows, "sales", ["id"], ForecastSettings(gbt_trees=1, gbt_depth=1))
+    assert tasks == [spark.sparkContext.defaultParallelism, 10]
